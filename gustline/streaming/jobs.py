@@ -16,17 +16,12 @@ from gustline.functions.codec import DEFAULT_THRESHOLD, alert_flag
 from gustline.operators.cells import current_cells
 from gustline.operators.readings import with_reading
 from gustline.plans.replies import DEFAULT_BASE_URL, reply_messages
-from gustline.schemas import ALERT, CELL, HISTORY
-from gustline.session import new_table_name, new_workspace
+from gustline.schemas import HISTORY
 from gustline.sources.fetch import RecordedTransport, fetch_observations
-from gustline.sources.stores import (
-    create_cell_table,
-    create_history_table,
-    create_outbox_table,
-    read_store,
-)
-from gustline.sources.tables import read_table, table_path
+from gustline.sources.stores import read_store
+from gustline.sources.tables import read_table
 from gustline.sources.topic import Topic
+from gustline.sources.workspace import Workspace
 from gustline.streaming.alerting import AlertRule, HistoryJob, KeyedJob
 from gustline.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
@@ -42,30 +37,6 @@ def dump_topic(data_dir: str) -> Topic:
     return Topic(location=data_dir, glob="topic_messages.parquet")
 
 
-class Workspace:
-    """Tables and checkpoints of one run, in a fresh folder under the shared root."""
-
-    def __init__(self, spark: SparkSession, name: str):
-        self.spark = spark
-        self.root = new_workspace(spark, name)
-
-    def path(self, name: str) -> str:
-        return f"{self.root}/{name}"
-
-    def table(self, name: str) -> str:
-        return new_table_name(name)
-
-    def history(self, initial: DataFrame | None = None, schema=HISTORY) -> str:
-        return create_history_table(self.spark, self.table("history"), self.path("history"),
-                                    initial, schema)
-
-    def cells(self, initial: DataFrame | None = None) -> str:
-        return create_cell_table(self.spark, self.table("cells"), self.path("cells"), initial)
-
-    def outbox(self, initial: DataFrame | None = None) -> str:
-        return create_outbox_table(self.spark, self.table("outbox"), self.path("outbox"), initial)
-
-
 def stream_history(spark: SparkSession, topic: Topic, history_table: str, outbox_table: str,
                    checkpoint: str, run_name: str = DEFAULT_RUN, recipient: str = DEFAULT_RECIPIENT,
                    keys=("localtime",), by=(), batch_by: str = "arrival",
