@@ -18,6 +18,11 @@ DEFAULT_THRESHOLD = 8.0
 # any infinite result is checked against the raw text.
 _QUOTED_WIND = r'"wind_mph"\s*:\s*"'
 
+# Passing any option keeps Catalyst from splitting the parse into one pruned
+# parse per extracted field; with the full schema every field reference is
+# the same expression, which subexpression elimination evaluates once.
+_ONE_PARSE = {"mode": "PERMISSIVE"}
+
 
 def decode_reading(value: Column, schema=READING) -> Column:
     """Decode a message value (binary or text) into a ``wind_mph, localtime`` struct.
@@ -27,7 +32,7 @@ def decode_reading(value: Column, schema=READING) -> Column:
     Bad input never fails the job: it decodes to nulls.
     """
     text = value.cast("string")
-    parsed = F.from_json(text, schema)
+    parsed = F.from_json(text, schema, _ONE_PARSE)
     wind = parsed.getField("wind_mph")
     wind = F.when(~_is_infinite(wind) | ~text.rlike(_QUOTED_WIND), wind)
     return F.struct(wind.alias("wind_mph"), parsed.getField("localtime").alias("localtime"))
