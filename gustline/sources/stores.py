@@ -57,13 +57,21 @@ def append_by_position(df: DataFrame, table: str) -> None:
     df.select(*target).write.insertInto(table)
 
 
-def append_new_alerts(notices: DataFrame, table: str) -> None:
+def append_new_alerts(notices: DataFrame, table: str, run_name: str | None = None,
+                      batch_span=None) -> None:
     """Append notices whose id ``(run_name, batch_id, station)`` the outbox lacks.
 
     A rerun of a batch that already wrote its notice adds nothing. A null
-    station matches a null station.
+    station matches a null station. Given the notices' run and batch-id span,
+    only that slice of the outbox is read, which the Parquet scan prunes by
+    its statistics since the outbox is appended in batch order.
     """
-    existing = read_store(notices.sparkSession, table).select(*ALERT_ID)
+    existing = read_store(notices.sparkSession, table)
+    if run_name is not None:
+        existing = existing.where(F.col("run_name") == run_name)
+    if batch_span is not None and batch_span[0] is not None:
+        existing = existing.where(F.col("batch_id").between(int(batch_span[0]), int(batch_span[1])))
+    existing = existing.select(*ALERT_ID)
     cond = [notices[c].eqNullSafe(existing[c]) for c in ALERT_ID]
     fresh = notices.join(existing, cond, "left_anti")
     append_by_position(fresh, table)

@@ -98,7 +98,7 @@ def run_history_job_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_history_rate_limited(spark: SparkSession, data_dir: str,
-                             records_per_file: int = 2000, files_per_trigger: int = 1) -> DataFrame:
+                             records_per_file: int = 20_000, files_per_trigger: int = 1) -> DataFrame:
     """Replay the topic into history in micro-batches of bounded size.
 
     The topic is republished into a files topic of at most ``records_per_file``
