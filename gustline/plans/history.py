@@ -16,7 +16,7 @@ from gustline.functions.codec import DEFAULT_THRESHOLD, alert_flag, encode_readi
 from gustline.operators.dedup import existing_keys, first_batch_rows, key_first_batches, new_records
 from gustline.operators.latest import latest_alert
 from gustline.operators.readings import decode_messages, flag_threshold
-from gustline.plans.messages import readings
+from gustline.plans.messages import readings, staged_readings
 from gustline.schemas import HISTORY
 from gustline.sources.tables import read_table
 
@@ -69,7 +69,7 @@ def history_after_run(rows: DataFrame, history: DataFrame, keys=("localtime",),
 
 def run_history_job_result(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final history of streaming the whole topic, computed as one batch plan."""
-    return history_after_run(readings(_topic(spark, data_dir)), _history(spark, data_dir))
+    return history_after_run(staged_readings(spark, data_dir), _history(spark, data_dir))
 
 
 def with_stored_before(rows: DataFrame, history: DataFrame, key: str = "localtime") -> DataFrame:
@@ -94,7 +94,7 @@ def dropped_redeliveries(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def run_dropped_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dropped_redeliveries(readings(_topic(spark, data_dir)), _history(spark, data_dir))
+    return dropped_redeliveries(staged_readings(spark, data_dir), _history(spark, data_dir))
 
 
 def stale_alerts(rows: DataFrame, history: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
@@ -113,7 +113,7 @@ def stale_alerts(rows: DataFrame, history: DataFrame, threshold: float = DEFAULT
 
 
 def run_stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stale_alerts(readings(_topic(spark, data_dir)), _history(spark, data_dir))
+    return stale_alerts(staged_readings(spark, data_dir), _history(spark, data_dir))
 
 
 def store_conflicts(rows: DataFrame) -> DataFrame:
@@ -137,7 +137,7 @@ def store_conflicts(rows: DataFrame) -> DataFrame:
 
 
 def run_store_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return store_conflicts(readings(_topic(spark, data_dir)))
+    return store_conflicts(staged_readings(spark, data_dir))
 
 
 def duplicate_history_keys(history: DataFrame) -> DataFrame:

@@ -21,6 +21,7 @@ from gustline.operators.readings import (
     with_reading,
     with_station,
 )
+from gustline.session import stage
 from gustline.sources.tables import read_table
 
 
@@ -34,6 +35,11 @@ def _topic(spark, data_dir):
     return read_table(spark, data_dir, "topic_messages")
 
 
+def staged_readings(spark: SparkSession, data_dir: str, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """The topic decoded and flagged once, staged for plans that read it more than once."""
+    return stage(readings(_topic(spark, data_dir), threshold).drop("key", "value"), "readings")
+
+
 def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode_messages(_topic(spark, data_dir))
 
@@ -122,7 +128,7 @@ def late_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def run_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    return late_deliveries(readings(_topic(spark, data_dir)))
+    return late_deliveries(staged_readings(spark, data_dir))
 
 
 _DAY = 86_400_000_000

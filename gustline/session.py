@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -36,3 +36,15 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 def new_table_name(name: str) -> str:
     """A catalog table name that no earlier run used."""
     return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def stage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in a fresh shared folder and read it back.
+
+    For plans that use the same expensive rows (decoded messages) more than
+    once: the work is done a single time, lineage is cut so a lost executor
+    does not redo it, and later reads prune columns and push filters.
+    """
+    path = new_workspace(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
