@@ -18,7 +18,9 @@ from gustline.operators.latest import latest_alert
 from gustline.operators.readings import decode_messages, flag_threshold
 from gustline.plans.messages import readings, staged_readings
 from gustline.schemas import HISTORY
+from gustline.sources.stores import append_by_position, read_store
 from gustline.sources.tables import read_table
+from gustline.sources.workspace import Workspace
 
 HISTORY_COLUMNS = [f.name for f in HISTORY.fields]
 
@@ -45,11 +47,20 @@ def backfill_rows(rows: DataFrame, history: DataFrame, keys=("localtime",)) -> D
     return new_records(rows, history, keys).select(*HISTORY_COLUMNS)
 
 
+def backfill_history(rows: DataFrame, table: str) -> DataFrame:
+    """Append ``rows`` as one batch to a history table, by position; returns the table."""
+    spark = rows.sparkSession
+    appended = backfill_rows(rows, read_store(spark, table))
+    append_by_position(appended, table)
+    return read_store(spark, table)
+
+
 def run_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The history table after appending the whole topic as one batch, old rows included."""
-    history = _history(spark, data_dir)
+    """A copy of ``wind_history`` after appending the whole topic as one batch."""
+    ws = Workspace(spark, "history-backfill")
+    table = ws.history(_history(spark, data_dir))
     decoded = flag_threshold(decode_messages(_topic(spark, data_dir)))
-    return history.select(*HISTORY_COLUMNS).unionByName(backfill_rows(decoded, history))
+    return backfill_history(decoded, table).select(*HISTORY_COLUMNS)
 
 
 def history_appends(rows: DataFrame, history: DataFrame, keys=("localtime",)) -> DataFrame:

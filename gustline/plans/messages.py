@@ -21,7 +21,7 @@ from gustline.operators.readings import (
     with_reading,
     with_station,
 )
-from gustline.session import stage
+from gustline.session import new_workspace, stage
 from gustline.sources.tables import read_table
 
 
@@ -49,8 +49,16 @@ def run_flag_threshold(spark: SparkSession, data_dir: str,
     return flag_threshold(decode_messages(_topic(spark, data_dir)), threshold=threshold)
 
 
+def quarantine(records: DataFrame, path: str) -> DataFrame:
+    """Append the records that do not decode to a complete reading to a quarantine table."""
+    quarantine_messages(records).write.mode("append").parquet(path)
+    return records.sparkSession.read.parquet(path)
+
+
 def run_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine_messages(_topic(spark, data_dir))
+    """Set the topic's incomplete records aside in a fresh quarantine table, as received."""
+    path = new_workspace(spark, "quarantine")
+    return quarantine(_topic(spark, data_dir), path)
 
 
 def run_to_cells(spark: SparkSession, data_dir: str, family: str = "cf") -> DataFrame:

@@ -165,3 +165,19 @@ def test_store_conflicts_small(spark):
     ])
     got = [tuple(r) for r in store_conflicts(readings(rows)).collect()]
     assert got == [("k", 3.0, 2, 2)]
+
+
+def test_upsert_retry_writes_same_versions(spark, scratch):
+    from gustline.plans.cells import upsert_into_store
+    from gustline.sources.stores import create_cell_table, read_store
+
+    table = create_cell_table(spark, "cells_retry", f"{scratch}/cells", spark.createDataFrame(
+        [("a", "cf", "wind_mph", "1.0", 7, 1), ("b", "cf", "wind_mph", "2.0", 7, 2)],
+        "row_key string, family string, qualifier string, value string, batch_id long, seq long"))
+    rows = topic_rows(spark, [(0, 0, 1, "A", msg(5.0, "a")), (1, 0, 2, "A", msg(6.0, "a")), (2, 0, 3, "A", msg(3.0, "c"))])
+    cells = to_cells(readings(rows), keep=("arrived_at", "partition", "offset"))
+    first = upsert_into_store(cells, table)
+    state = sorted(map(tuple, current_cells(read_store(spark, table)).collect()))
+    assert first == 8 and upsert_into_store(cells, table, first) == 8
+    assert sorted(map(tuple, current_cells(read_store(spark, table)).collect())) == state
+    assert state == [("a", "cf", "wind_mph", "6.0"), ("b", "cf", "wind_mph", "2.0"), ("c", "cf", "wind_mph", "3.0")]
