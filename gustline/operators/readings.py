@@ -40,3 +40,11 @@ def quarantine_messages(records: DataFrame) -> DataFrame:
     """
     decoded = with_reading(records)
     return decoded.where(F.col("wind_mph").isNull() | F.col("localtime").isNull()).select(*records.columns)
+
+
+def extract_fields(df: DataFrame, fields: dict, keep=()) -> DataFrame:
+    """Lift nested fields to named columns: ``{"wind_mph": "obs.current.wind_mph"}``.
+
+    A null parent at any level gives null.
+    """
+    return df.select(*keep, *[F.col(path).alias(name) for name, path in fields.items()])

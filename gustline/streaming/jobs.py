@@ -23,7 +23,7 @@ from gustline.sources.tables import read_table
 from gustline.sources.topic import Topic
 from gustline.sources.workspace import Workspace
 from gustline.streaming.alerting import AlertRule, HistoryJob, KeyedJob
-from gustline.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
+from gustline.streaming.runner import DEFAULT_TRIGGER, fan_out, run_to_end, start
 
 # Parameters the jobs use unless told otherwise.
 DEFAULT_RUN = "wind-alerts"
@@ -176,15 +176,13 @@ def stream_ingest(spark: SparkSession, replies_dir: str, topic: Topic, log_path:
         reader = reader.option("pathGlobFilter", glob)
     replies = reader.load(replies_dir)
 
-    def publish(batch_df: DataFrame, batch_id: int) -> None:
-        messages = reply_messages(batch_df).persist()
-        try:
-            topic.publish(messages, key=None, value="value")
-            messages.withColumn("ingest_batch", F.lit(int(batch_id))).write.mode("append").parquet(log_path)
-        finally:
-            messages.unpersist()
+    def publish(messages: DataFrame, batch_id: int) -> None:
+        topic.publish(messages, key=None, value="value")
 
-    query = start(replies, publish, checkpoint, trigger, available_now)
+    def log(messages: DataFrame, batch_id: int) -> None:
+        messages.withColumn("ingest_batch", F.lit(int(batch_id))).write.mode("append").parquet(log_path)
+
+    query = start(replies.transform(reply_messages), fan_out(publish, log), checkpoint, trigger, available_now)
     return run_to_end(query) if available_now else query
 
 

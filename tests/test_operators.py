@@ -181,3 +181,11 @@ def test_upsert_retry_writes_same_versions(spark, scratch):
     assert first == 8 and upsert_into_store(cells, table, first) == 8
     assert sorted(map(tuple, current_cells(read_store(spark, table)).collect())) == state
     assert state == [("a", "cf", "wind_mph", "6.0"), ("b", "cf", "wind_mph", "2.0"), ("c", "cf", "wind_mph", "3.0")]
+
+
+def test_to_cells_unpivots_several_columns(spark):
+    df = spark.createDataFrame([("k", 9.0, None, 21.5), ("", 1.0, 2.0, 3.0)],
+                               "localtime string, wind_mph double, humidity double, gust_mph double")
+    got = sorted((r["row_key"], r["family"], r["qualifier"], r["value"])
+                 for r in to_cells(df, columns=("wind_mph", "humidity", "gust_mph")).collect())
+    assert got == [("k", "cf", "gust_mph", "21.5"), ("k", "cf", "wind_mph", "9.0")]

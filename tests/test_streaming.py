@@ -145,3 +145,40 @@ def test_flag_stream_and_roundtrip(spark, scratch):
     back = roundtrip(spark, records, Topic(location=f"{scratch}/topic2"), f"{scratch}/back", f"{scratch}/ck-r")
     assert sorted(map(lambda r: (bytes(r[0]), bytes(r[1])), back.collect())) == \
         sorted(map(lambda r: (bytes(r[0]), bytes(r[1])), records.collect()))
+
+
+class CannedService:
+    """An in-process stand-in for the weather service: made-up replies, no network."""
+
+    def __init__(self):
+        from gustline.sources.fetch import HttpTransport
+
+        class Canned(HttpTransport):
+            def get(self, url):
+                if "Nowhere" in url:
+                    return 400, '{"error":{"code":1006,"message":"No location matched the query."}}'
+                return 200, '{"current":{"wind_mph":12.5}}'
+
+        self.transport = Canned(partitions=2)
+
+
+def test_poll_stream_publishes_each_cycle(spark, scratch):
+    import time
+
+    from gustline.streaming.jobs import stream_polls
+
+    locations = spark.createDataFrame([(1, "Brenholt", True), (2, "Nowhere", True), (3, "Idle", False)],
+                                      "location_id long, city string, active boolean")
+    topic = Topic(location=f"{scratch}/topic")
+    query = stream_polls(spark, locations, CannedService().transport, topic, f"{scratch}/ck", every="1 second")
+    try:
+        deadline = time.time() + 90
+        while time.time() < deadline and len(query.recentProgress) < 2:
+            time.sleep(1)
+    finally:
+        query.stop()
+    records = topic.read_batch(spark)
+    values = [bytes(r["value"]).decode() for r in records.collect()]
+    assert values and len(values) % 2 == 0
+    assert sum('"wind_mph":12.5' in v for v in values) == len(values) // 2
+    assert all(r["key"] is None for r in records.select("key").collect())
