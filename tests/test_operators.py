@@ -189,3 +189,28 @@ def test_to_cells_unpivots_several_columns(spark):
     got = sorted((r["row_key"], r["family"], r["qualifier"], r["value"])
                  for r in to_cells(df, columns=("wind_mph", "humidity", "gust_mph")).collect())
     assert got == [("k", "cf", "gust_mph", "21.5"), ("k", "cf", "wind_mph", "9.0")]
+
+
+def test_backfill_twice_adds_only_null_keys(spark, scratch):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from gustline.plans.history import backfill_history
+    from gustline.schemas import HISTORY
+    from gustline.sources.stores import create_history_table
+
+    counter = iter(range(10_000))
+
+    @settings(max_examples=8, deadline=None)
+    @given(st.lists(st.tuples(st.one_of(st.none(), st.sampled_from([0.0, 8.0, 9.5, float("nan")])),
+                              st.one_of(st.none(), st.sampled_from(["a", "b", "c", "a "]))), max_size=12))
+    def check(rows):
+        n = next(counter)
+        table = create_history_table(spark, f"h_twice_{n}", f"{scratch}/h{n}", spark.createDataFrame(
+            [(1.0, "a", 0)], "wind_mph double, localtime string, is_alert int"), HISTORY)
+        batch = spark.createDataFrame([(w, t, 0) for w, t in rows], "wind_mph double, localtime string, is_alert int")
+        once = backfill_history(batch, table).count()
+        twice = backfill_history(batch, table).count()
+        assert twice - once == sum(1 for _, t in rows if t is None)
+
+    check()

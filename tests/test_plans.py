@@ -39,3 +39,28 @@ def test_no_python_in_batch_plans(spark, data_root):
 def test_newest_row_is_partially_aggregated(spark, data_root):
     text = plan_text(messages.run_latest_record(spark, f"{data_root}/sf0.001"))
     assert "partial_max" in text
+
+
+def test_history_read_per_batch_is_range_pruned(spark, scratch):
+    from gustline.schemas import HISTORY
+    from gustline.sources.stores import create_history_table, read_store
+    from gustline.streaming.alerting import near_keys
+
+    table = create_history_table(spark, "h_pruned", f"{scratch}/h", spark.createDataFrame(
+        [(1.0, "2026-05-01 10:00:00", 0)], "wind_mph double, localtime string, is_alert int"), HISTORY)
+    text = plan_text(near_keys(read_store(spark, table), "localtime", "2026-05-01 00:00:00", "2026-05-01 23:59:59"))
+    pushed = text[text.index("PushedFilters"):]
+    assert "GreaterThanOrEqual(localtime,2026-05-01 00:00:00)" in pushed
+    assert "LessThanOrEqual(localti" in pushed
+
+
+def test_outbox_check_reads_one_run_and_batch_span(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from gustline.sources.stores import create_outbox_table, read_store
+
+    table = create_outbox_table(spark, "o_pruned", f"{scratch}/o")
+    sliced = read_store(spark, table).where((F.col("run_name") == "r") & F.col("batch_id").between(5, 9))
+    pushed = plan_text(sliced)
+    pushed = pushed[pushed.index("PushedFilters"):]
+    assert "EqualTo(run_name,r)" in pushed and "GreaterThanOrEqual(batch_id,5)" in pushed
