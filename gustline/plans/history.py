@@ -16,7 +16,7 @@ from gustline.functions.codec import DEFAULT_THRESHOLD, alert_flag, encode_readi
 from gustline.operators.dedup import existing_keys, first_batch_rows, key_first_batches, new_records
 from gustline.operators.latest import latest_alert
 from gustline.operators.readings import decode_messages, flag_threshold
-from gustline.plans.messages import readings, staged_readings
+from gustline.plans.messages import staged_readings
 from gustline.schemas import HISTORY
 from gustline.sources.stores import append_by_position, read_store
 from gustline.sources.tables import read_table
