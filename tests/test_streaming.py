@@ -182,3 +182,17 @@ def test_poll_stream_publishes_each_cycle(spark, scratch):
     assert values and len(values) % 2 == 0
     assert sum('"wind_mph":12.5' in v for v in values) == len(values) // 2
     assert all(r["key"] is None for r in records.select("key").collect())
+
+
+def test_odd_keys_are_listed_not_ranged(spark, scratch):
+    from gustline.schemas import HISTORY
+    from gustline.streaming.alerting import batch_shape, history_candidates
+
+    history = spark.createDataFrame([(1.0, "2026-05-01 10:00:00", 0), (2.0, "2026-07-01 10:00:00", 0),
+                                     (3.0, "20260904", 0), (4.0, "2026-05-01T10:00:00", 0)], HISTORY)
+    rows = spark.createDataFrame([("2026-05-01 09:00:00", 1), ("2026-05-01 11:00:00", 1), ("20260904", 1), (None, 1)],
+                                 "localtime string, batch_id long")
+    shape = batch_shape(rows)
+    assert (shape["lo"], shape["hi"], shape["n_odd"]) == ("2026-05-01 09:00:00", "2026-05-01 11:00:00", 1)
+    got = sorted(r["wind_mph"] for r in history_candidates(history, rows, "localtime", shape).collect())
+    assert got == [1.0, 3.0]
