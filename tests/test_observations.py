@@ -61,3 +61,22 @@ def test_reply_messages_stamp_and_encode(spark):
     row = reply_messages(df).first()
     assert row["localtime"] == "2026-03-29 02:00:00"
     assert row["value"] == '{"wind_mph":9.4,"localtime":"2026-03-29 02:00:00"}'
+
+
+def test_json_file_scan_like_the_reader(spark, scratch):
+    from gustline.sources.observations import read_observations
+
+    path = f"{scratch}/replies"
+    lines = [FULL, "[" + FULL + "," + FULL.replace("9.4", "1.5") + "]", '{"message":"quota"}']
+    spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1).write.text(path)
+    winds = sorted((r["w"] is None, r["w"]) for r in read_observations(spark, path)
+                   .selectExpr("current.wind_mph AS w").collect())
+    assert winds == [(False, 1.5), (False, 9.4), (False, 9.4), (True, None)]
+
+
+def test_command_line_runs_a_plan(spark, data_root, scratch):
+    from gustline.__main__ import main
+
+    out = f"{scratch}/alerts"
+    main(["plans.messages:run_latest_alert", f"{data_root}/sf0.001", "--out", out])
+    assert spark.read.parquet(out).columns == ["batch_id", "localtime", "wind_mph"]
