@@ -1,6 +1,6 @@
 """Run one plan or job over a folder of tables and write its result as Parquet.
 
-    spark-submit -m gustline plans.messages:run_latest_alert /data/wind --out /data/out/alerts
+    spark-submit --py-files gustline.zip gustline/__main__.py plans.messages:run_latest_alert /data/wind --out /data/out/alerts
     python -m gustline streaming.jobs:run_history_job /data/wind --out /data/out/history
 
 The target is ``<module under gustline>:<function taking (spark, data_dir)>``.
