@@ -1,8 +1,8 @@
 """Column functions for the readings wire format.
 
 A reading travels as UTF-8 JSON ``{"wind_mph":W,"localtime":"L"}``. These
-helpers stay inside Spark's built-in expressions so they run in whole-stage
-codegen on executors.
+helpers are built from Spark's own expressions, so they run in the JVM on
+executors with no Python in the path.
 """
 
 from pyspark.sql import Column
