@@ -183,3 +183,27 @@ def ambiguous_localtimes(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
 
 def run_ambiguous_localtimes(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
     return ambiguous_localtimes(readings(_topic(spark, data_dir)), zone)
+
+
+def station_daily_gusts(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Per station and local day: readings, the highest wind and how many were flagged.
+
+    Redeliveries are resolved first: each (station, localtime) keeps its last
+    delivery, as the keyed store does. Only keys spelled ``yyyy-MM-dd
+    HH:mm:ss`` have a day. ``max_wind`` ignores NaN; both steps are partial
+    aggregates, so a hot station costs one row per task before each shuffle.
+    """
+    dated = rows.where(F.col("station").isNotNull()
+                       & F.col("localtime").rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"))
+    last = dated.groupBy("station", "localtime").agg(
+        F.max(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("wind_mph"))).alias("_d"))
+    wind = F.col("_d.wind_mph")
+    daily = last.groupBy("station", F.substring("localtime", 1, 10).alias("day")).agg(
+        F.count(F.lit(1)).alias("n_readings"),
+        F.max(F.when(~F.isnan(wind), wind)).alias("max_wind"),
+        F.sum(alert_flag(wind, threshold)).cast("long").alias("n_flagged"))
+    return daily
+
+
+def run_station_daily_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return station_daily_gusts(readings(_topic(spark, data_dir)))

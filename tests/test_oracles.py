@@ -43,6 +43,7 @@ PLANS = [
     (history.run_store_conflicts, "first_and_last_wins_differ"),
     (messages.run_station_current, "newest_per_station"),
     (cells.run_keyed_upsert, "cells_after_upsert"),
+    (messages.run_station_daily_gusts, "daily_station_wind"),
 ]
 
 
