@@ -22,7 +22,7 @@ from gustline.sources.stores import read_store
 from gustline.sources.tables import read_table
 from gustline.sources.topic import Topic
 from gustline.sources.workspace import Workspace
-from gustline.streaming.alerting import AlertRule, HistoryJob, KeyedJob
+from gustline.streaming.alerting import AlertRule, HistoryJob, KeyedJob, SlotCarry
 from gustline.streaming.runner import DEFAULT_TRIGGER, fan_out, run_to_end, start
 
 # Parameters the jobs use unless told otherwise.
@@ -33,7 +33,7 @@ STATION_HISTORY = T.StructType([T.StructField("station", T.StringType(), True)]
 
 
 def dump_topic(data_dir: str) -> Topic:
-    """The ``topic_messages`` table read as a files topic."""
+    """The ``topic_messages`` table read as a files topic: one file, read whole in one micro-batch."""
     return Topic(location=data_dir, glob="topic_messages.parquet")
 
 
@@ -42,26 +42,53 @@ def stream_history(spark: SparkSession, topic: Topic, history_table: str, outbox
                    keys=("localtime",), by=(), batch_by: str = "arrival",
                    max_records_per_trigger: int | None = None, max_files_per_trigger: int | None = None,
                    available_now: bool = True, trigger: str = DEFAULT_TRIGGER, after_alert=None,
-                   threshold: float = DEFAULT_THRESHOLD):
-    """Start the history job; with ``available_now`` it runs to the end of the topic."""
+                   threshold: float = DEFAULT_THRESHOLD, slots_may_split: bool = True):
+    """Start the history job; with ``available_now`` it runs to the end of the topic.
+
+    ``slots_may_split`` holds back each micro-batch's newest arrival slot so
+    that a slot straddling micro-batches is still processed whole; pass False
+    only when every micro-batch is known to hold whole slots (a files topic
+    landed slot by slot), which saves the hold-back's extra writes.
+    """
     job = HistoryJob(history_table, AlertRule(outbox_table, run_name, recipient, threshold=threshold, by=by),
-                     keys=keys, batch_by=batch_by, threshold=threshold, after_alert=after_alert)
+                     keys=keys, batch_by=batch_by, threshold=threshold, after_alert=after_alert,
+                     carry=slot_carry(checkpoint, batch_by, slots_may_split))
     stream = topic.read_stream(spark, "earliest", max_records_per_trigger, max_files_per_trigger)
-    query = start(stream, job, checkpoint, trigger, available_now)
-    return run_to_end(query) if available_now else query
+    return _run(spark, start(stream, job, checkpoint, trigger, available_now), job, available_now)
 
 
 def stream_keyed(spark: SparkSession, topic: Topic, cell_table: str, outbox_table: str,
                  checkpoint: str, run_name: str = DEFAULT_RUN, recipient: str = DEFAULT_RECIPIENT,
                  batch_by: str = "arrival", max_records_per_trigger: int | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 trigger: str = DEFAULT_TRIGGER, after_alert=None, threshold: float = DEFAULT_THRESHOLD):
-    """Start the keyed job; with ``available_now`` it runs to the end of the topic."""
+                 trigger: str = DEFAULT_TRIGGER, after_alert=None, threshold: float = DEFAULT_THRESHOLD,
+                 slots_may_split: bool = True):
+    """Start the keyed job; with ``available_now`` it runs to the end of the topic (see ``stream_history``)."""
     job = KeyedJob(cell_table, AlertRule(outbox_table, run_name, recipient, threshold=threshold),
-                   batch_by=batch_by, threshold=threshold, after_alert=after_alert)
+                   batch_by=batch_by, threshold=threshold, after_alert=after_alert,
+                   carry=slot_carry(checkpoint, batch_by, slots_may_split))
     stream = topic.read_stream(spark, "earliest", max_records_per_trigger, max_files_per_trigger)
-    query = start(stream, job, checkpoint, trigger, available_now)
-    return run_to_end(query) if available_now else query
+    return _run(spark, start(stream, job, checkpoint, trigger, available_now), job, available_now)
+
+
+def slot_carry(checkpoint: str, batch_by: str, slots_may_split: bool = True):
+    """Arrival-slot jobs hold their newest slot beside the checkpoint; a new checkpoint starts clean."""
+    if batch_by != "arrival" or not slots_may_split:
+        return None
+    return SlotCarry(checkpoint.rstrip("/") + "-slots")
+
+
+def _run(spark, query, job, available_now: bool):
+    """A bounded run waits for the end of the input, then processes the slot still held back.
+
+    A live query is returned running; its newest slot is processed by the
+    next micro-batch (one trigger later) or when it restarts.
+    """
+    if not available_now:
+        return query
+    run_to_end(query)
+    job.flush(spark)
+    return query
 
 
 def history_columns(spark, table, columns=("wind_mph", "localtime", "is_alert")) -> DataFrame:
@@ -73,7 +100,7 @@ def run_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "history-job")
     history = ws.history(read_table(spark, data_dir, "wind_history"))
     outbox = ws.outbox()
-    stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"))
+    stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
     return history_columns(spark, history)
 
 
@@ -82,7 +109,7 @@ def run_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "alert-outbox")
     history = ws.history(read_table(spark, data_dir, "wind_history"))
     outbox = ws.outbox()
-    stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"))
+    stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
     return read_store(spark, outbox).select("run_name", "batch_id", "localtime", "wind_mph",
                                             "recipient", "subject", "body")
 
@@ -93,7 +120,7 @@ def run_history_job_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     history = ws.history(schema=STATION_HISTORY)
     outbox = ws.outbox()
     stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"),
-                   keys=("station", "localtime"), by=("station",))
+                   keys=("station", "localtime"), by=("station",), slots_may_split=False)
     return history_columns(spark, history, ("station", "wind_mph", "localtime", "is_alert"))
 
 
@@ -125,7 +152,7 @@ def run_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "keyed-job")
     cells = ws.cells()
     outbox = ws.outbox()
-    stream_keyed(spark, dump_topic(data_dir), cells, outbox, ws.path("checkpoint"))
+    stream_keyed(spark, dump_topic(data_dir), cells, outbox, ws.path("checkpoint"), slots_may_split=False)
     return current_cells(read_store(spark, cells))
 
 

@@ -111,8 +111,9 @@ def test_failed_batch_reruns_without_second_notice(spark, scratch):
     stores = Stores(spark, scratch, "retry")
     fired = []
 
+    # Each micro-batch holds back its newest slot, so micro-batch 2 handles slot 1 (the t3 alert).
     def fail_once(batch_id):
-        if batch_id == 1 and not fired:
+        if batch_id == 2 and not fired:
             fired.append(batch_id)
             raise RuntimeError("made-up failure between the outbox and the history append")
 
@@ -196,3 +197,23 @@ def test_odd_keys_are_listed_not_ranged(spark, scratch):
     assert (shape["lo"], shape["hi"], shape["n_odd"]) == ("2026-05-01 09:00:00", "2026-05-01 11:00:00", 1)
     got = sorted(r["wind_mph"] for r in history_candidates(history, rows, "localtime", shape).collect())
     assert got == [1.0, 3.0]
+
+
+def test_slots_split_over_micro_batches_are_processed_whole(spark, scratch):
+    """One record per file: every slot straddles micro-batches, yet results equal whole-slot ones."""
+    topic = Topic(location=f"{scratch}/topic")
+    offset = 0
+    for b, rows in enumerate(BATCHES):
+        for i, (lt, w) in enumerate(rows):
+            offset += 1
+            topic.append_records(spark.createDataFrame(
+                [(0, offset, T0 + timedelta(seconds=5 * b, milliseconds=i), bytearray(b"W1"),
+                  bytearray(message(lt, w).encode()))],
+                "partition int, offset long, arrived_at timestamp, key binary, value binary"))
+    stores = Stores(spark, scratch, "split")
+    run_both(spark, topic, stores, f"{scratch}/ck")
+    assert stores.history_rows() == EXPECTED_HISTORY
+    outbox = read_store(spark, stores.outbox)
+    assert sorted((r["localtime"], r["wind_mph"]) for r in outbox.where("run_name = 'wind-alerts'").collect()) == EXPECTED_ALERTS
+    assert outbox.count() == 4
+    assert stores.keyed() == EXPECTED_KEYED
