@@ -75,3 +75,32 @@ def append_new_alerts(notices: DataFrame, table: str, run_name: str | None = Non
     cond = [notices[c].eqNullSafe(existing[c]) for c in ALERT_ID]
     fresh = notices.join(existing, cond, "left_anti")
     append_by_position(fresh, table)
+
+
+def rewrite_table(spark: SparkSession, table: str, new_location: str, transform=None,
+                  sort_by: str | None = None) -> DataFrame:
+    """Rewrite a store's rows to ``new_location`` and point the table there.
+
+    Parquet tables cannot be overwritten while being read, so the rows go to a
+    new folder first. With ``sort_by`` the rows are range-partitioned and
+    sorted on that column (adaptive execution sizes the files), so each file
+    covers a narrow key range and readers filtering on it skip most files.
+    The old files are left in place for the caller to retire.
+    """
+    rows = read_store(spark, table)
+    if transform is not None:
+        rows = transform(rows)
+    if sort_by is not None:
+        rows = rows.repartitionByRange(sort_by).sortWithinPartitions(sort_by)
+    rows.write.mode("errorifexists").parquet(new_location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    return read_store(spark, table)
+
+
+def compact_history(spark: SparkSession, table: str, new_location: str) -> DataFrame:
+    """Rewrite a history table into few large files sorted by key; every row is kept.
+
+    A long-running history job appends small files every micro-batch; this
+    maintenance job restores tight per-file key ranges for the per-batch reads.
+    """
+    return rewrite_table(spark, table, new_location, sort_by="localtime")

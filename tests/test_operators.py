@@ -214,3 +214,17 @@ def test_backfill_twice_adds_only_null_keys(spark, scratch):
         assert twice - once == sum(1 for _, t in rows if t is None)
 
     check()
+
+
+def test_compact_history_keeps_every_row(spark, scratch):
+    from gustline.schemas import HISTORY
+    from gustline.sources.stores import append_by_position, compact_history, create_history_table, read_store
+
+    table = create_history_table(spark, "h_compact", f"{scratch}/h", None, HISTORY)
+    rows = [(float(i % 7), f"2026-05-0{1 + i % 5} 10:00:0{i % 3}", i % 2) for i in range(40)] + [(None, None, 0)] * 2
+    for i in range(0, len(rows), 6):
+        append_by_position(spark.createDataFrame(rows[i:i + 6], HISTORY), table)
+    before = sorted(map(tuple, read_store(spark, table).collect()), key=repr)
+    after = compact_history(spark, table, f"{scratch}/h2")
+    assert sorted(map(tuple, after.collect()), key=repr) == before
+    assert after.inputFiles() and all(f"{scratch}/h2/" in f for f in after.inputFiles())
