@@ -80,3 +80,28 @@ def test_command_line_runs_a_plan(spark, data_root, scratch):
     out = f"{scratch}/alerts"
     main(["plans.messages:run_latest_alert", f"{data_root}/sf0.001", "--out", out])
     assert spark.read.parquet(out).columns == ["batch_id", "localtime", "wind_mph"]
+
+
+def test_recorded_transport_answers_latest_reply_per_url(spark):
+    from datetime import datetime, timedelta, timezone
+
+    from gustline.sources.fetch import RecordedTransport, fetch_observations
+
+    t0 = datetime(2026, 5, 1, tzinfo=timezone.utc)
+    # Made-up recorded replies: (response_id, city, status, body, minutes after t0).
+    recorded = [(1, "Brenholt", 200, "a", 0), (2, "Brenholt", 503, "b", 5), (3, "Brenholt", 200, "c", 5),
+                (4, "brenholt", 200, "d", 9), (5, " Fenstad ", 200, "e", 1), (6, None, 200, "f", 2)]
+    replies = spark.createDataFrame([(i, c, s, b, t0 + timedelta(minutes=m)) for i, c, s, b, m in recorded],
+                                    "response_id long, city string, status int, body string, fetched_at timestamp")
+    locations = spark.createDataFrame([(10, "Brenholt"), (11, "brenholt"), (12, " Fenstad "), (13, "Nowhere"), (14, None)],
+                                      "location_id long, city string")
+    base = "https://weather.example/v1"
+    got = {r["location_id"]: (r["status"], r["body"]) for r in
+           fetch_observations(locations, RecordedTransport(replies, base), base).collect()}
+    # Brute force: latest fetched_at per exact city text, ties to the greater response id.
+    expect = {}
+    for lid, city in [(10, "Brenholt"), (11, "brenholt"), (12, " Fenstad "), (13, "Nowhere"), (14, None)]:
+        match = [r for r in recorded if city is not None and r[1] == city]
+        best = max(match, key=lambda r: (r[4], r[0])) if match else None
+        expect[lid] = (best[2], best[3]) if best else (None, None)
+    assert got == expect
