@@ -228,3 +228,62 @@ def test_compact_history_keeps_every_row(spark, scratch):
     after = compact_history(spark, table, f"{scratch}/h2")
     assert sorted(map(tuple, after.collect()), key=repr) == before
     assert after.inputFiles() and all(f"{scratch}/h2/" in f for f in after.inputFiles())
+
+
+def test_history_closed_form_equals_batch_by_batch_run(spark):
+    """The one-plan history equals applying the job's rule batch after batch (random made-up batches)."""
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    from gustline.plans.history import history_appends
+
+    key = st.one_of(st.none(), st.sampled_from(["a", "b", "c", "a ", "A"]))
+    batches = st.lists(st.lists(st.tuples(key, st.sampled_from([1.0, 9.0, float("nan")])), max_size=4), max_size=5)
+
+    @settings(max_examples=15, deadline=None)
+    @given(batches, st.lists(key, max_size=3))
+    def check(spec, held):
+        stored = list(held)
+        expect = []
+        for rows in spec:
+            keys_before = {k for k in stored if k is not None}
+            for k, w in rows:
+                if k is None or k not in keys_before:
+                    expect.append((k, w))
+            stored.extend(k for k, _ in rows if k is None or k not in keys_before)
+        data = [(b, k, w) for b, rows in enumerate(spec) for k, w in rows]
+        rows_df = spark.createDataFrame(data, "batch_id long, localtime string, wind_mph double")
+        history = spark.createDataFrame([(k,) for k in held], "localtime string")
+        got = [(r["localtime"], r["wind_mph"]) for r in history_appends(rows_df, history).collect()]
+        def norm(xs):
+            return sorted((k is None, k or "", -1.0 if w != w else w) for k, w in xs)
+
+        assert norm(got) == norm(expect)
+
+    check()
+
+
+def test_newest_row_alert_brute_force(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    lt = st.one_of(st.none(), st.sampled_from(["t1", "t2", "t3", "T1"]))
+    wind = st.one_of(st.none(), st.sampled_from([2.0, 8.0, 8.5, float("nan")]))
+    rows = st.lists(st.tuples(st.integers(0, 2), lt, wind, st.integers(0, 3)), min_size=1, max_size=12)
+
+    @settings(max_examples=15, deadline=None)
+    @given(rows)
+    def check(spec):
+        data = [(b, t, w, T0 + timedelta(seconds=a), p, i) for i, (b, t, w, a) in enumerate(spec) for p in [0]]
+        df = spark.createDataFrame(data, "batch_id long, localtime string, wind_mph double, arrived_at timestamp, "
+                                         "partition int, offset long")
+        got = sorted((r["batch_id"], r["offset"]) for r in latest_alert(df, keep=["offset", "localtime", "wind_mph"]).collect())
+        expect = []
+        for b in {r[0] for r in data}:
+            group = [r for r in data if r[0] == b]
+            best = max(group, key=lambda r: (r[1] is not None, r[1] or "", r[3], r[4], r[5]))
+            if best[2] is not None and best[2] == best[2] and best[2] > 8.0:
+                expect.append((b, best[5]))
+        assert got == sorted(expect)
+
+    check()
