@@ -105,3 +105,38 @@ def test_recorded_transport_answers_latest_reply_per_url(spark):
         best = max(match, key=lambda r: (r[4], r[0])) if match else None
         expect[lid] = (best[2], best[3]) if best else (None, None)
     assert got == expect
+
+
+def test_http_transport_keeps_errors_and_hides_params(monkeypatch):
+    import io
+    import urllib.error
+
+    from gustline.sources import fetch
+
+    seen = []
+
+    class Reply(io.BytesIO):
+        status = 200
+
+        def __enter__(self):
+            return self
+
+        def __exit__(self, *exc):
+            return False
+
+    def fake_urlopen(request, timeout):
+        seen.append(request.full_url)
+        if "Nowhere" in request.full_url:
+            # A made-up error reply of the service.
+            raise urllib.error.HTTPError(request.full_url, 400, "Bad Request", {},
+                                         io.BytesIO(b'{"error":{"code":1006}}'))
+        if "Offline" in request.full_url:
+            raise urllib.error.URLError("no route")
+        return Reply(b'{"current":{"wind_mph":3.0}}')
+
+    monkeypatch.setattr(fetch.urllib.request, "urlopen", fake_urlopen)
+    transport = fetch.HttpTransport(params={"key": "made-up-key"})
+    assert transport.get("https://weather.example/v1/current.json?q=Brenholt") == (200, '{"current":{"wind_mph":3.0}}')
+    assert transport.get("https://weather.example/v1/current.json?q=Nowhere") == (400, '{"error":{"code":1006}}')
+    assert transport.get("https://weather.example/v1/current.json?q=Offline") == (None, None)
+    assert seen[0] == "https://weather.example/v1/current.json?q=Brenholt&key=made-up-key"
