@@ -31,11 +31,19 @@ def decode_reading(value: Column, schema=READING) -> Column:
     other member type gives null, as does a value that is not one JSON object.
     Bad input never fails the job: it decodes to nulls.
     """
-    text = value.cast("string")
-    parsed = F.from_json(text, schema, _ONE_PARSE)
-    wind = parsed.getField("wind_mph")
-    wind = F.when(~_is_infinite(wind) | ~text.rlike(_QUOTED_WIND), wind)
-    return F.struct(wind.alias("wind_mph"), parsed.getField("localtime").alias("localtime"))
+    parsed = parse_reading(value, schema)
+    return F.struct(checked_wind(parsed.getField("wind_mph"), value).alias("wind_mph"),
+                    parsed.getField("localtime").alias("localtime"))
+
+
+def parse_reading(value: Column, schema=READING) -> Column:
+    """The raw JSON parse of a message value, before the wind check of ``checked_wind``."""
+    return F.from_json(value.cast("string"), schema, _ONE_PARSE)
+
+
+def checked_wind(wind: Column, value: Column) -> Column:
+    """Null out an infinite wind that came from a quoted string rather than a JSON number."""
+    return F.when(~_is_infinite(wind) | ~value.cast("string").rlike(_QUOTED_WIND), wind)
 
 
 def _is_infinite(c: Column) -> Column:

@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gustline.functions.codec import DEFAULT_THRESHOLD, alert_flag, decode_reading, key_text
+from gustline.functions.codec import DEFAULT_THRESHOLD, alert_flag, checked_wind, key_text, parse_reading
 
 
 def with_reading(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``wind_mph`` and ``localtime`` decoded from the message value; nothing is dropped.
 
-    The value is parsed once even though two fields are taken from it.
+    The value is parsed once, in its own projection; the wind check and the
+    field extraction then run in generated code on the parsed struct.
     """
-    return df.withColumn("_reading", decode_reading(F.col(value))).select(
-        *[c for c in df.columns], F.col("_reading.wind_mph").alias("wind_mph"),
+    parsed = df.withColumn("_reading", parse_reading(F.col(value)))
+    return parsed.select(
+        *[c for c in df.columns], checked_wind(F.col("_reading.wind_mph"), F.col(value)).alias("wind_mph"),
         F.col("_reading.localtime").alias("localtime"))
 
 
