@@ -15,6 +15,7 @@ from pyspark.sql import SparkSession
 
 
 def resolve(target: str):
+    """The function named by ``<module under gustline>:<function>``."""
     module, _, name = target.partition(":")
     if not name:
         raise SystemExit(f"expected <module>:<function>, got {target!r}")
@@ -22,6 +23,7 @@ def resolve(target: str):
 
 
 def main(argv=None) -> None:
+    """Run the target over ``data_dir`` and write its result to ``--out``."""
     parser = argparse.ArgumentParser(prog="gustline", description=__doc__.splitlines()[0])
     parser.add_argument("target", help="module:function, e.g. plans.messages:run_latest_alert")
     parser.add_argument("data_dir", help="folder holding the tables as <name>.parquet")

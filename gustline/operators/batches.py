@@ -25,4 +25,5 @@ def arrival_batch(arrived_at: Column, seconds: int = BATCH_SECONDS) -> Column:
 
 def with_arrival_batch(df: DataFrame, seconds: int = BATCH_SECONDS,
                        arrived_at: str = "arrived_at", name: str = "batch_id") -> DataFrame:
+    """Add the record's arrival batch id as ``name``."""
     return df.withColumn(name, arrival_batch(F.col(arrived_at), seconds))

@@ -34,10 +34,12 @@ def _topic(spark, data_dir):
 
 
 def run_existing_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct keys the history table holds."""
     return existing_keys(_history(spark, data_dir))
 
 
 def run_new_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded and flagged topic readings whose key the history table lacks."""
     decoded = flag_threshold(decode_messages(_topic(spark, data_dir)))
     return new_records(decoded, _history(spark, data_dir))
 
@@ -105,6 +107,7 @@ def dropped_redeliveries(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def run_dropped_redeliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic deliveries the history job skips because their key was stored before."""
     return dropped_redeliveries(staged_readings(spark, data_dir), _history(spark, data_dir))
 
 
@@ -124,6 +127,7 @@ def stale_alerts(rows: DataFrame, history: DataFrame, threshold: float = DEFAULT
 
 
 def run_stale_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History-job alerts fired by a reading whose key was already stored."""
     return stale_alerts(staged_readings(spark, data_dir), _history(spark, data_dir))
 
 
@@ -148,6 +152,7 @@ def store_conflicts(rows: DataFrame) -> DataFrame:
 
 
 def run_store_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys where first-batch-wins history and last-write-wins cells disagree."""
     return store_conflicts(staged_readings(spark, data_dir))
 
 
@@ -163,6 +168,7 @@ def duplicate_history_keys(history: DataFrame) -> DataFrame:
 
 
 def run_duplicate_history_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History keys stored more than once, with their distinct winds."""
     return duplicate_history_keys(_history(spark, data_dir))
 
 
@@ -174,16 +180,19 @@ def history_flag_check(history: DataFrame, threshold: float = DEFAULT_THRESHOLD)
 
 
 def run_history_flag_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows whose stored flag disagrees with their wind."""
     return history_flag_check(_history(spark, data_dir))
 
 
 def run_encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History rows packed into the topic's JSON message text."""
     history = _history(spark, data_dir)
     return history.select("wind_mph", "localtime",
                           encode_reading(F.col("wind_mph"), F.col("localtime")).alias("value"))
 
 
 def run_wind_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """History winds rendered as the keyed store's text."""
     history = _history(spark, data_dir)
     return history.select("wind_mph", "localtime", wind_text(F.col("wind_mph")).alias("text"))
 
@@ -198,4 +207,5 @@ def approx_distinct_keys(history: DataFrame, rows: DataFrame, rsd: float = 0.01)
 
 
 def run_approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct keys over history and topic, for sizing dedup state."""
     return approx_distinct_keys(_history(spark, data_dir), decode_messages(_topic(spark, data_dir)))

@@ -41,11 +41,13 @@ def staged_readings(spark: SparkSession, data_dir: str, threshold: float = DEFAU
 
 
 def run_decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic record decoded into its two reading fields, bad ones as nulls."""
     return decode_messages(_topic(spark, data_dir))
 
 
 def run_flag_threshold(spark: SparkSession, data_dir: str,
                        threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Every decoded topic record with its strict-threshold flag."""
     return flag_threshold(decode_messages(_topic(spark, data_dir)), threshold=threshold)
 
 
@@ -62,29 +64,34 @@ def run_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_to_cells(spark: SparkSession, data_dir: str, family: str = "cf") -> DataFrame:
+    """Decoded topic readings as keyed-store cells, nothing resolved."""
     decoded = decode_messages(_topic(spark, data_dir))
     return to_cells(decoded, key="localtime", family=family, columns=("wind_mph",),
                     keep=("partition", "offset"))
 
 
 def run_latest_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest reading of each micro-batch of the topic."""
     return latest_record(readings(_topic(spark, data_dir)), by=("batch_id",),
                          keep=["partition", "offset", "localtime", "wind_mph"])
 
 
 def run_latest_record_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest reading of each station in each micro-batch."""
     return latest_record(readings(_topic(spark, data_dir)), by=("batch_id", "station"),
                          keep=["partition", "offset", "localtime", "wind_mph"])
 
 
 def run_latest_alert(spark: SparkSession, data_dir: str,
                      threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Micro-batches whose newest reading is above the threshold."""
     return latest_alert(readings(_topic(spark, data_dir)), threshold, by=("batch_id",),
                         keep=["localtime", "wind_mph"])
 
 
 def run_latest_alert_by_station(spark: SparkSession, data_dir: str,
                                 threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Station micro-batches whose newest reading is above the threshold."""
     return latest_alert(readings(_topic(spark, data_dir)), threshold, by=("batch_id", "station"),
                         keep=["localtime", "wind_mph"])
 
@@ -105,6 +112,7 @@ def batch_summary(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Data
 
 
 def run_batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per micro-batch: readings, flagged readings, and whether it alerted."""
     return batch_summary(readings(_topic(spark, data_dir)))
 
 
@@ -115,6 +123,7 @@ def station_current(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> Da
 
 
 def run_station_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest reading of each station over the whole topic."""
     return station_current(readings(_topic(spark, data_dir)))
 
 
@@ -136,6 +145,7 @@ def late_deliveries(rows: DataFrame) -> DataFrame:
 
 
 def run_late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries older than a reading of their station from an earlier batch."""
     return late_deliveries(staged_readings(spark, data_dir))
 
 
@@ -182,6 +192,7 @@ def ambiguous_localtimes(rows: DataFrame, zone: str = DEFAULT_ZONE) -> DataFrame
 
 
 def run_ambiguous_localtimes(spark: SparkSession, data_dir: str, zone: str = DEFAULT_ZONE) -> DataFrame:
+    """Reading keys in an hour the zone's clocks show twice."""
     return ambiguous_localtimes(readings(_topic(spark, data_dir)), zone)
 
 
@@ -206,4 +217,5 @@ def station_daily_gusts(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
 
 
 def run_station_daily_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and local day: readings, highest wind and flagged count."""
     return station_daily_gusts(readings(_topic(spark, data_dir)))

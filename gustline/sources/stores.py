@@ -30,14 +30,17 @@ def create_table(spark: SparkSession, table: str, path: str, schema,
 
 
 def create_history_table(spark, table, path, initial=None, schema=HISTORY):
+    """Create a history table (positional wind_mph, localtime, is_alert)."""
     return create_table(spark, table, path, schema, initial)
 
 
 def create_cell_table(spark, table, path, initial=None):
+    """Create a keyed store table of versioned cells."""
     return create_table(spark, table, path, CELL, initial)
 
 
 def create_outbox_table(spark, table, path, initial=None):
+    """Create an alert outbox table."""
     return create_table(spark, table, path, ALERT, initial)
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in a data directory."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 

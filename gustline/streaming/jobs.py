@@ -92,6 +92,7 @@ def _run(spark, query, job, available_now: bool):
 
 
 def history_columns(spark, table, columns=("wind_mph", "localtime", "is_alert")) -> DataFrame:
+    """A history store's rows, in the given columns."""
     return read_store(spark, table).select(*columns)
 
 
@@ -157,6 +158,7 @@ def run_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def flag_records(records: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Topic records decoded and flagged: ``partition, offset, wind_mph, localtime, is_alert``."""
     decoded = with_reading(records)
     return decoded.select("partition", "offset", "wind_mph", "localtime",
                           alert_flag(F.col("wind_mph"), threshold).alias("is_alert"))
@@ -179,6 +181,7 @@ def stream_flags(spark: SparkSession, topic: Topic, path: str, checkpoint: str,
 
 
 def run_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the topic through decode and flag into a table; return the table."""
     ws = Workspace(spark, "flag-stream")
     stream_flags(spark, dump_topic(data_dir), ws.path("flags"), ws.path("checkpoint"))
     return spark.read.parquet(ws.path("flags"))
@@ -214,6 +217,7 @@ def stream_ingest(spark: SparkSession, replies_dir: str, topic: Topic, log_path:
 
 
 def run_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the replies into a fresh topic; return the messages published."""
     ws = Workspace(spark, "ingest-stream")
     topic = Topic(location=ws.path("topic"))
     stream_ingest(spark, data_dir, topic, ws.path("published"), ws.path("checkpoint"),
@@ -242,6 +246,7 @@ def roundtrip(spark: SparkSession, records: DataFrame, topic: Topic, out_path: s
 
 
 def run_topic_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the topic's records to a fresh topic and read them back as a stream."""
     ws = Workspace(spark, "topic-roundtrip")
     return roundtrip(spark, read_table(spark, data_dir, "topic_messages"), Topic(location=ws.path("topic")),
                      ws.path("readback"), ws.path("checkpoint"))
