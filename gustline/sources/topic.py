@@ -44,13 +44,13 @@ class Topic:
             if max_records_per_trigger:
                 reader = reader.option("maxOffsetsPerTrigger", str(max_records_per_trigger))
             return _kafka_records(reader.load())
+        if starting_offsets != "earliest":
+            raise ValueError("a files topic is always read from its earliest file")
         reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
         if self.glob:
             reader = reader.option("pathGlobFilter", self.glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        if starting_offsets == "latest":
-            reader = reader.option("latestFirst", "false")
         return reader.load(self.location).select(*RECORD_COLUMNS)
 
     def read_batch(self, spark: SparkSession) -> DataFrame:

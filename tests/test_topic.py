@@ -31,3 +31,10 @@ def test_files_topic_publish_and_read_back(spark, scratch):
                   for r in back.collect()), key=order)
     assert got == sorted([(b"a", b'{"wind_mph":1.0}'), (None, b"not json"), (None, None)], key=order)
     assert back.select("partition", "offset").distinct().count() == 3
+
+
+def test_files_topic_reads_from_the_earliest_file_only(spark, scratch):
+    import pytest
+
+    with pytest.raises(ValueError):
+        Topic(location=f"{scratch}/topic").read_stream(spark, starting_offsets="latest")
