@@ -86,6 +86,27 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     Repeated rows are copies of one another. Null ids take part but never name a
     component, unless it has no other.
     """
+    placed = _placed(docs)
+    return placed.select("doc_id", "n_shingles", "component_id",
+                         F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def keep_one_of_each(docs: DataFrame) -> DataFrame:
+    """One row of each component, with all its columns: the one with the smallest doc_id.
+
+    Rows whose text has no shingles all stay, but identical rows become one. Of
+    different texts under that id, the one with the smallest hash stays.
+    """
+    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    placed = _placed(docs)
+    first = placed.where("root is not null").groupBy("root").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
+    chosen = first.union(placed.where("root is null").select("row_key")).withColumnRenamed("row_key", "_row_key")
+    return keyed.join(chosen, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """Every row's ``doc_id``, ``row_key``, ``n_shingles``, ``component_id``, and ``root``, the component's own name."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     rows = saved(texts.mapInArrow(
@@ -99,10 +120,9 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
     named = (nodes.select("node", "first_id").join(roots, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
     names = named.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    by_node = named.join(names, "root").select("node", "component_id")
-    return (rows.drop("signature", "row_key").join(by_node, "node", "left")
-            .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
-            .select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept")))
+    by_node = named.join(names, "root").select("node", "root", "component_id")
+    return (rows.drop("signature").join(by_node, "node", "left").drop("node")
+            .withColumn("component_id", F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))))
 
 
 def _posted_members(nodes: DataFrame) -> DataFrame:

@@ -81,7 +81,8 @@ def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RU
                .withColumn("rules", F.array_except(wanted, F.coalesce("done", F.array().cast("array<string>"))))
                .where(F.size("rules") > 0).select("version", "blob", "rules"))
     texts = pending.join(versions.select("version", "text"), "version")
-    matches = texts.select("blob", F.inline(F.concat(*[_matches(F.col("text"), r) for r in rules])))
+    # Outer, so that Spark doesn't run the patterns a first time to see whether there are matches.
+    matches = texts.select("blob", F.inline_outer(F.concat(*[_matches(F.col("text"), r) for r in rules]))).where("rule is not null")
     upto = Window.partitionBy("blob", "rule").orderBy("place")
     end = F.sum(F.col("gap") + F.col("size")).over(upto)
     found = (matches.distinct().withColumn("end", end).where("counts")
@@ -99,19 +100,47 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
     (in characters, end exclusive) and ``kind``, by start and then by the order of
     ``rules``. Null and empty texts have none.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.withColumn("blob", F.unhex(F.sha2(F.col("text").cast("binary"), 256)))
-    update_ledger(texts.withColumn("version", F.xxhash64("doc_id", "text")).drop("doc_id"), ledger, rules)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").withColumn("_blob", _blob())
+    return texts.join(_found_in(texts, ledger, rules), "_blob", "left").select("doc_id", _or_none("_secrets").alias("secrets"))
+
+
+def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
+    """``docs`` with every secret in ``text`` replaced by ``mark``; other columns and texts without secrets stay as they are."""
+    texts = docs.withColumn("_blob", _blob())
+    found = texts.join(_found_in(texts, ledger, rules), "_blob", "left")
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def piece(at: Column, end: Column) -> Column:
+        return F.substring(F.col("text"), (at + 1).cast("int"), F.greatest(end - at, F.lit(0)).cast("int"))
+
+    # A secret that starts inside the one before it adds only what it covers beyond.
+    cut = F.aggregate("_secrets", start, lambda done, s: F.struct(
+        F.greatest(done["at"], s["end"]).alias("at"),
+        F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(piece(done["at"], s["start"]), F.lit(mark))))
+        .otherwise(done["parts"]).alias("parts")),
+        lambda done: F.concat(F.array_join(done["parts"], ""), piece(done["at"], F.length("text").cast("long"))))
+    return found.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
+
+
+def _blob() -> Column:
+    return F.unhex(F.sha2(F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary"), 256))
+
+
+def _or_none(secrets: str) -> Column:
+    return F.coalesce(secrets, F.array().cast("array<struct<start: long, end: long, kind: string>>"))
+
+
+def _found_in(texts: DataFrame, ledger: str, rules: tuple[Rule, ...]) -> DataFrame:
+    """Bring the ledger up to date with ``texts``; return ``_blob`` and ``_secrets`` of all it has secrets for."""
+    update_ledger(texts.select(F.xxhash64("doc_id", "text").alias("version"), F.col("_blob").alias("blob"),
+                               F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")), ledger, rules)
     order = F.create_map(*[x for i, r in enumerate(rules) for x in (F.lit(r.key), F.lit(i))])
+    kinds = F.array(*[F.lit(r.kind) for r in rules])
     found = (_read(texts.sparkSession, f"{ledger}/found", _FOUND).where(F.col("rule").isin([r.key for r in rules]))
              .distinct().groupBy("blob").agg(F.array_sort(F.collect_list(
                  F.struct("start", order[F.col("rule")].alias("place"), "end"))).alias("spans")))
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
-    named = F.transform("spans", lambda s: F.struct(s["start"], s["end"], kinds[s["place"]].alias("kind")))
-    return (texts.select("doc_id", "blob").join(found, "blob", "left")
-            .select("doc_id", F.coalesce(named, F.array().cast("array<struct<start: long, end: long, kind: string>>"))
-                    .alias("secrets")))
+    return found.select(F.col("blob").alias("_blob"), F.transform("spans", lambda s: F.struct(
+        s["start"], s["end"], kinds[s["place"]].alias("kind"))).alias("_secrets"))
 
 
 def _count(kind: str) -> Column:
