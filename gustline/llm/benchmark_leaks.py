@@ -29,22 +29,38 @@ UNITS = ("mm", "cm", "m", "km", "mi", "ft", "in", "mg", "g", "kg", "lb", "oz", "
          "pounds", "liters", "litres", "seconds", "minutes", "hours", "days", "dollars", "euros", "percent")
 
 
+#: Punctuation around words that a template ignores, and the marks that end a sentence.
+AROUND = "()[]{}<>|\"'`“”‘’«»,;:*_#&=~^@/\\"
+SENTENCE_ENDS = ".?!"
+
+
 def _bare_words(text: Column) -> Column:
-    """Words of a text without the punctuation around them, but with signs and sentence ends."""
+    """Words of a text without the punctuation around them, but with sentence ends."""
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    return F.transform(words, lambda w: F.regexp_replace(w, r"^[\p{P}\p{S}&&[^$€£+-]]+|[\p{P}\p{S}&&[^%.?!]]+$", ""))
+    return F.transform(words, lambda w: F.btrim(w, F.lit(AROUND)))
+
+
+def _is_number(word: Column) -> Column:
+    """Whether a word is a digit sequence, with or without sign or currency; looks at two characters only."""
+    digit = F.substring(word, 1, 1).between("0", "9")
+    return digit | (F.substring(word, 1, 1).isin("$", "€", "£", "+", "-", ".") & F.substring(word, 2, 1).between("0", "9"))
 
 
 def _template(raw: Column) -> Column:
-    """Each word as ``word`` (lower case, or a placeholder) and ``slot`` (what the placeholder stands for)."""
-    number = r"^[$€£+-]*\d[\d.,:/]*%?[.?!]*$"
+    """Each word as ``word`` (lower case, or a placeholder) and ``slot`` (what the placeholder stands for).
+
+    A unit is one of ``UNITS`` after a number, and a name is a capitalised word
+    inside a sentence. Plain string functions do this: a pattern for every word of
+    a corpus would take most of the time.
+    """
 
     def placed(word: Column, i: Column) -> Column:
-        bare = F.lower(F.regexp_replace(word, r"[.?!]+$", ""))
-        inside = (i > 0) & ~F.coalesce(F.get(raw, i - 1), F.lit(".")).rlike(r"[.?!]$")
-        kind = (F.when(word.rlike(number), F.lit("<number>"))
-                .when((i > 0) & bare.isin(*UNITS) & F.get(raw, i - 1).rlike(number), F.lit("<unit>"))
-                .when(inside & word.rlike(r"^\p{Lu}\p{Ll}"), F.lit("<name>")))
+        before = F.coalesce(F.get(raw, i - 1), F.lit("."))
+        bare = F.lower(F.rtrim(word, F.lit(SENTENCE_ENDS)))
+        initial, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
+        kind = (F.when(_is_number(word), F.lit("<number>"))
+                .when((initial != F.lower(initial)) & (second != F.upper(second)) & ~F.substring(before, -1, 1).isin(*SENTENCE_ENDS), F.lit("<name>"))
+                .when(_is_number(before) & bare.isin(*UNITS), F.lit("<unit>")))
         return F.struct(F.coalesce(kind, bare).alias("word"), F.when(kind.isNotNull(), bare).alias("slot"))
 
     return F.transform(raw, placed)
