@@ -21,7 +21,10 @@ _QUOTED_WIND = r'"wind_mph"\s*:\s*"'
 # Passing any option keeps Catalyst from splitting the parse into one pruned
 # parse per extracted field; with the full schema every field reference is
 # the same expression, which subexpression elimination evaluates once.
-_ONE_PARSE = {"mode": "PERMISSIVE"}
+_ONE_PARSE = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+
+# A number that JSON does not have, unquoted; Spark would read it and the rest of the value.
+_BARE_NAN = r'"wind_mph"\s*:\s*[-+]?NaN'
 
 
 def decode_reading(value: Column, schema=READING) -> Column:
@@ -38,7 +41,8 @@ def decode_reading(value: Column, schema=READING) -> Column:
 
 def parse_reading(value: Column, schema=READING) -> Column:
     """The raw JSON parse of a message value, before the wind check of ``checked_wind``."""
-    return F.from_json(value.cast("string"), schema, _ONE_PARSE)
+    text = value.cast("string")
+    return F.from_json(F.when(~(text.contains("NaN") & text.rlike(_BARE_NAN)), text), schema, _ONE_PARSE)
 
 
 def checked_wind(wind: Column, value: Column) -> Column:

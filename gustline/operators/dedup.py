@@ -17,13 +17,14 @@ def new_records(batch: DataFrame, history: DataFrame, keys=("localtime",)) -> Da
     """Batch rows whose key the history does not hold, in the batch's column order.
 
     An equality anti join: a null key matches nothing, so null-key rows always
-    survive and a null in history excludes nothing. Duplicates inside the
+    survive, beside the join, and a null in history excludes nothing. Duplicates inside the
     batch are all kept. The planner broadcasts the key side only when it is
     measured small; otherwise both sides shuffle on the key.
     """
-    stored = history.select(*keys)
-    cond = [batch[k] == stored[k] for k in keys]
-    return batch.join(stored, cond, "left_anti").select(*batch.columns)
+    stored = history.select(*keys).where(~_any_null(keys))
+    keyed = batch.where(~_any_null(keys))
+    cond = [keyed[k] == stored[k] for k in keys]
+    return keyed.join(stored, cond, "left_anti").select(*batch.columns).union(batch.where(_any_null(keys)))
 
 
 def _any_null(keys) -> F.Column:

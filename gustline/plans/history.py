@@ -102,7 +102,7 @@ def with_stored_before(rows: DataFrame, history: DataFrame, key: str = "localtim
 
 def dropped_redeliveries(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Deliveries the history job does not store because their key was stored before."""
-    marked = with_stored_before(rows, history)
+    marked = with_stored_before(rows.where(F.col("localtime").isNotNull()), history)
     return marked.where("stored_before").select("batch_id", "partition", "offset", "localtime", "wind_mph")
 
 

@@ -8,21 +8,17 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``; Catalyst prunes columns and pushes filters.
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read ``<data_dir>/<name>.parquet``, a file or a folder of part files, in the scan's own splits."""
+    return spark.read.parquet(table_path(data_dir, name))
 
-    A file of one row group is read by one task. When the scan yields fewer
-    partitions than the session's parallelism, the rows are spread
-    round-robin so that parsing and decoding use every core; a large table
-    keeps its own splits and is never reshuffled here.
-    """
-    df = spark.read.parquet(table_path(data_dir, name))
-    return spread_small(df) if spread else df
 
+def stream_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """A path from which a stream reads the table, whether it is one file or a folder of part files.
 
-def spread_small(df: DataFrame) -> DataFrame:
-    """Round-robin a DataFrame over the session's cores if it has fewer partitions."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    A stream takes a single file only through a pattern, so the last letter of the
+    name becomes one. A stream over nothing would wait in silence, so a missing table is an error here.
+    """
+    path = table_path(data_dir, name)
+    spark.read.parquet(path)
+    return f"{path[:-1]}[{path[-1]}]"

@@ -25,13 +25,11 @@ class Topic:
 
     ``location`` is the directory (files) or the topic name (kafka);
     ``options`` go to the Kafka connector, e.g. ``kafka.bootstrap.servers``.
-    ``glob`` restricts a files topic to matching file names.
     """
 
     location: str
     backend: str = "files"
     options: dict = field(default_factory=dict)
-    glob: str | None = None
 
     def read_stream(self, spark: SparkSession, starting_offsets: str = "earliest",
                     max_records_per_trigger: int | None = None,
@@ -47,8 +45,6 @@ class Topic:
         if starting_offsets != "earliest":
             raise ValueError("a files topic is always read from its earliest file")
         reader = spark.readStream.schema(TOPIC_RECORD).format("parquet")
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
         return reader.load(self.location).select(*RECORD_COLUMNS)
@@ -61,8 +57,6 @@ class Topic:
                 .option("subscribe", self.location)
                 .option("startingOffsets", "earliest").option("endingOffsets", "latest").load())
         reader = spark.read.schema(TOPIC_RECORD)
-        if self.glob:
-            reader = reader.option("pathGlobFilter", self.glob)
         return reader.parquet(self.location).select(*RECORD_COLUMNS)
 
     def publish(self, df: DataFrame, key: Column | str | None = "key",

@@ -19,7 +19,7 @@ from gustline.plans.replies import DEFAULT_BASE_URL, reply_messages
 from gustline.schemas import HISTORY
 from gustline.sources.fetch import RecordedTransport, fetch_observations
 from gustline.sources.stores import read_store
-from gustline.sources.tables import read_table
+from gustline.sources.tables import read_table, stream_path
 from gustline.sources.topic import Topic
 from gustline.sources.workspace import Workspace
 from gustline.streaming.alerting import AlertRule, HistoryJob, KeyedJob, SlotCarry
@@ -32,9 +32,9 @@ DEFAULT_RECIPIENT = "ops@example.com"
 STATION_HISTORY = T.StructType([T.StructField("station", T.StringType(), True)] + list(HISTORY.fields))
 
 
-def dump_topic(data_dir: str) -> Topic:
-    """The ``topic_messages`` table read as a files topic: one file, read whole in one micro-batch."""
-    return Topic(location=data_dir, glob="topic_messages.parquet")
+def dump_topic(spark: SparkSession, data_dir: str) -> Topic:
+    """The ``topic_messages`` table, a file or a folder of part files, read as a files topic."""
+    return Topic(location=stream_path(spark, data_dir, "topic_messages"))
 
 
 def stream_history(spark: SparkSession, topic: Topic, history_table: str, outbox_table: str,
@@ -101,7 +101,7 @@ def run_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "history-job")
     history = ws.history(read_table(spark, data_dir, "wind_history"))
     outbox = ws.outbox()
-    stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
+    stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
     return history_columns(spark, history)
 
 
@@ -110,7 +110,7 @@ def run_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "alert-outbox")
     history = ws.history(read_table(spark, data_dir, "wind_history"))
     outbox = ws.outbox()
-    stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
+    stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
     return read_store(spark, outbox).select("run_name", "batch_id", "localtime", "wind_mph",
                                             "recipient", "subject", "body")
 
@@ -120,7 +120,7 @@ def run_history_job_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "history-by-station")
     history = ws.history(schema=STATION_HISTORY)
     outbox = ws.outbox()
-    stream_history(spark, dump_topic(data_dir), history, outbox, ws.path("checkpoint"),
+    stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"),
                    keys=("station", "localtime"), by=("station",), slots_may_split=False)
     return history_columns(spark, history, ("station", "wind_mph", "localtime", "is_alert"))
 
@@ -153,7 +153,7 @@ def run_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "keyed-job")
     cells = ws.cells()
     outbox = ws.outbox()
-    stream_keyed(spark, dump_topic(data_dir), cells, outbox, ws.path("checkpoint"), slots_may_split=False)
+    stream_keyed(spark, dump_topic(spark, data_dir), cells, outbox, ws.path("checkpoint"), slots_may_split=False)
     return current_cells(read_store(spark, cells))
 
 
@@ -183,7 +183,7 @@ def stream_flags(spark: SparkSession, topic: Topic, path: str, checkpoint: str,
 def run_flag_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic through decode and flag into a table; return the table."""
     ws = Workspace(spark, "flag-stream")
-    stream_flags(spark, dump_topic(data_dir), ws.path("flags"), ws.path("checkpoint"))
+    stream_flags(spark, dump_topic(spark, data_dir), ws.path("flags"), ws.path("checkpoint"))
     return spark.read.parquet(ws.path("flags"))
 
 
@@ -195,16 +195,13 @@ REPLY_SCHEMA = T.StructType([
 
 
 def stream_ingest(spark: SparkSession, replies_dir: str, topic: Topic, log_path: str, checkpoint: str,
-                  glob: str | None = None, available_now: bool = True, trigger: str = DEFAULT_TRIGGER):
+                  available_now: bool = True, trigger: str = DEFAULT_TRIGGER):
     """Parse replies as they land and publish each micro-batch's readings to the topic.
 
     ``log_path`` receives the published messages with their reply ids, so a
     run can be audited against the replies it read.
     """
-    reader = spark.readStream.schema(REPLY_SCHEMA).format("parquet")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
-    replies = reader.load(replies_dir)
+    replies = spark.readStream.schema(REPLY_SCHEMA).format("parquet").load(replies_dir)
 
     def publish(messages: DataFrame, batch_id: int) -> None:
         topic.publish(messages, key=None, value="value")
@@ -220,8 +217,8 @@ def run_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the replies into a fresh topic; return the messages published."""
     ws = Workspace(spark, "ingest-stream")
     topic = Topic(location=ws.path("topic"))
-    stream_ingest(spark, data_dir, topic, ws.path("published"), ws.path("checkpoint"),
-                  glob="api_responses.parquet")
+    stream_ingest(spark, stream_path(spark, data_dir, "api_responses"), topic, ws.path("published"),
+                  ws.path("checkpoint"))
     return spark.read.parquet(ws.path("published")).select("response_id", "wind_mph", "localtime", "value")
 
 

@@ -130,3 +130,12 @@ def test_request_url_form_encoding(spark):
     base = "https://weather.example/v1/current.json?q="
     assert urls == [base + "+Brenholt+", base + "brenholt", base + "S%C3%A3o+Paulo%2C+BR",
                     base + "a*b-c.d_e%7Ef", base + "Cafe%CC%81", None]
+
+
+def test_text_that_is_not_json_decodes_to_nulls(spark):
+    """Single quotes and a bare NaN are not JSON; the quoted "NaN" is."""
+    from gustline.functions.codec import decode_reading
+
+    texts = ["{'wind_mph':9.5,'localtime':'a'}", '{"wind_mph":NaN,"localtime":"a"}', '{"wind_mph":"NaN","localtime":"a"}']
+    rows = [spark.createDataFrame([(t,)], "v string").select(decode_reading(F.col("v")).alias("r")).first()["r"] for t in texts]
+    assert rows[0] == rows[1] == (None, None) and rows[2].wind_mph != rows[2].wind_mph and rows[2].localtime == "a"

@@ -140,3 +140,11 @@ def test_http_transport_keeps_errors_and_hides_params(monkeypatch):
     assert transport.get("https://weather.example/v1/current.json?q=Nowhere") == (400, '{"error":{"code":1006}}')
     assert transport.get("https://weather.example/v1/current.json?q=Offline") == (None, None)
     assert seen[0] == "https://weather.example/v1/current.json?q=Brenholt&key=made-up-key"
+
+
+def test_array_with_an_element_that_is_no_object(spark):
+    from gustline.sources.observations import observation_records
+
+    body = '[{"current":{"wind_mph":1}},3]'
+    found = spark.createDataFrame([(body,)], "b string").select(observation_records(F.col("b")).alias("r")).first()["r"]
+    assert len(found) == 2 and found[0].current.wind_mph == 1.0 and found[1] is None

@@ -48,7 +48,7 @@ def test_history_read_per_batch_is_range_pruned(spark, scratch):
 
     table = create_history_table(spark, "h_pruned", f"{scratch}/h", spark.createDataFrame(
         [(1.0, "2026-05-01 10:00:00", 0)], "wind_mph double, localtime string, is_alert int"), HISTORY)
-    text = plan_text(near_keys(read_store(spark, table), "localtime", "2026-05-01 00:00:00", "2026-05-01 23:59:59"))
+    text = plan_text(near_keys(read_store(spark, table), "localtime", ("2026-05-01 00:00:00", "2026-05-01 23:59:59")))
     pushed = text[text.index("PushedFilters"):]
     assert "GreaterThanOrEqual(localtime,2026-05-01 00:00:00)" in pushed
     assert "LessThanOrEqual(localti" in pushed

@@ -4,6 +4,7 @@ import math
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from gustline.operators.cells import current_cells
@@ -185,7 +186,7 @@ def test_poll_stream_publishes_each_cycle(spark, scratch):
     assert all(r["key"] is None for r in records.select("key").collect())
 
 
-def test_odd_keys_are_listed_not_ranged(spark, scratch):
+def test_odd_keys_have_a_range_of_their_own(spark, scratch):
     from gustline.schemas import HISTORY
     from gustline.streaming.alerting import batch_shape, history_candidates
 
@@ -194,8 +195,9 @@ def test_odd_keys_are_listed_not_ranged(spark, scratch):
     rows = spark.createDataFrame([("2026-05-01 09:00:00", 1), ("2026-05-01 11:00:00", 1), ("20260904", 1), (None, 1)],
                                  "localtime string, batch_id long")
     shape = batch_shape(rows)
-    assert (shape["lo"], shape["hi"], shape["n_odd"]) == ("2026-05-01 09:00:00", "2026-05-01 11:00:00", 1)
-    got = sorted(r["wind_mph"] for r in history_candidates(history, rows, "localtime", shape).collect())
+    assert (shape["lo"], shape["hi"]) == ("2026-05-01 09:00:00", "2026-05-01 11:00:00")
+    assert shape["odd_lo"] == shape["odd_hi"] == "20260904"
+    got = sorted(r["wind_mph"] for r in history_candidates(history, "localtime", shape).collect())
     assert got == [1.0, 3.0]
 
 
@@ -217,3 +219,34 @@ def test_slots_split_over_micro_batches_are_processed_whole(spark, scratch):
     assert sorted((r["localtime"], r["wind_mph"]) for r in outbox.where("run_name = 'wind-alerts'").collect()) == EXPECTED_ALERTS
     assert outbox.count() == 4
     assert stores.keyed() == EXPECTED_KEYED
+
+
+def test_jobs_read_tables_stored_as_folders(spark, data_root, scratch):
+    """A table gives the same history whether it is one file or a folder of part files."""
+    from gustline.streaming.jobs import run_history_job
+
+    source = f"{data_root}/sf0.001"
+    for name in ("topic_messages", "wind_history"):
+        spark.read.parquet(f"{source}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    found = [sorted(map(str, run_history_job(spark, d).select("localtime").collect())) for d in (scratch, source)]
+    assert found[0] == found[1]
+    with pytest.raises(AnalysisException):
+        run_history_job(spark, f"{scratch}/nowhere")
+
+
+def test_finished_job_run_again_without_new_data_stores_nothing(spark, scratch):
+    """Made-up readings: one without a key in the second-newest slot must not be stored again."""
+    from gustline.sources.topic import Topic
+    from gustline.sources.workspace import Workspace
+    from gustline.streaming.jobs import stream_history
+
+    ws = Workspace(spark, "again")
+    topic = Topic(location=f"{scratch}/topic")
+    for k, value in enumerate(['{"wind_mph":1.0,"localtime":"2026-05-01 10:00:00"}', '{"wind_mph":2.0}',
+                               '{"wind_mph":3.0,"localtime":"2026-05-01 10:00:10"}']):
+        made = spark.sql(f"select 0 partition, {k}L offset, timestamp'2026-05-01 09:00:00' + make_interval(0,0,0,0,0,0,{k * 5}) arrived_at")
+        topic.append_records(made.withColumn("key", F.lit(None).cast("binary")).withColumn("value", F.lit(value).cast("binary")))
+    history, outbox = ws.history(), ws.outbox()
+    for _ in range(3):
+        stream_history(spark, topic, history, outbox, f"{scratch}/checkpoint", max_files_per_trigger=1)
+        assert spark.table(history).count() == 3
