@@ -29,56 +29,56 @@ UNITS = ("mm", "cm", "m", "km", "mi", "ft", "in", "mg", "g", "kg", "lb", "oz", "
          "pounds", "liters", "litres", "seconds", "minutes", "hours", "days", "dollars", "euros", "percent")
 
 
-#: Punctuation around words that a template ignores, and the marks that end a sentence.
-AROUND = "()[]{}<>|\"'`“”‘’«»,;:*_#&=~^@/\\"
-SENTENCE_ENDS = ".?!"
+#: Marks before a word that a template replaces, one for each type.
+NUMBER, UNIT, NAME = "\x01", "\x02", "\x03"
+#: Punctuation around words that a template ignores, as it does characters that could pass for marks.
+AROUND = "()[]{}<>|\"'`“”‘’«»,;:*_#&=~^@/\\" + "\x00" + NUMBER + UNIT + NAME
 
 
-def _bare_words(text: Column) -> Column:
-    """Words of a text without the punctuation around them, but with sentence ends."""
-    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
-    return F.transform(words, lambda w: F.btrim(w, F.lit(AROUND)))
-
-
-def _is_number(word: Column) -> Column:
-    """Whether a word is a digit sequence, with or without sign or currency; looks at two characters only."""
-    digit = F.substring(word, 1, 1).between("0", "9")
-    return digit | (F.substring(word, 1, 1).isin("$", "€", "£", "+", "-", ".") & F.substring(word, 2, 1).between("0", "9"))
-
-
-def _template(raw: Column) -> Column:
-    """Each word as ``word`` (lower case, or a placeholder) and ``slot`` (what the placeholder stands for).
+def _marked_words(text: Column) -> Column:
+    """Words in lower case without the punctuation around them, each after its mark if it has one.
 
     A unit is one of ``UNITS`` after a number, and a name is a capitalised word
-    inside a sentence. Plain string functions do this: a pattern for every word of
-    a corpus would take most of the time.
+    inside a sentence. The marks are set on the whole text, since conditions on
+    every single word of a corpus would take most of the time.
     """
+    words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+    bare = F.array_join(F.transform(words, lambda w: F.btrim(w, F.lit(AROUND))), " ")
+    # The full stop makes the first word the start of a sentence; it is taken off at the end.
+    marked = F.concat(F.lit(". "), bare)
+    for pattern, replacement in (
+            (r" (?=[$€£+.-]?[0-9])", " " + NUMBER),
+            (r" (?<![.?!] )(?=\p{Lu}\p{Ll})", " " + NAME),
+            (f"(?i)( {NUMBER}[^ ]*+) (?=(?:{'|'.join(UNITS)})[.?!]*+(?![^ ]))", "$1 " + UNIT),
+            (r"(?<![.?!])[.?!]++(?![^ ])", "")):
+        marked = F.regexp_replace(marked, pattern, replacement)
+    return F.when(F.size(words) > 0, F.split(F.lower(F.substr(marked, F.lit(2))), " ")).otherwise(F.array())
 
-    def placed(word: Column, i: Column) -> Column:
-        before = F.coalesce(F.get(raw, i - 1), F.lit("."))
-        bare = F.lower(F.rtrim(word, F.lit(SENTENCE_ENDS)))
-        initial, second = F.substring(word, 1, 1), F.substring(word, 2, 1)
-        kind = (F.when(_is_number(word), F.lit("<number>"))
-                .when((initial != F.lower(initial)) & (second != F.upper(second)) & ~F.substring(before, -1, 1).isin(*SENTENCE_ENDS), F.lit("<name>"))
-                .when(_is_number(before) & bare.isin(*UNITS), F.lit("<unit>")))
-        return F.struct(F.coalesce(kind, bare).alias("word"), F.when(kind.isNotNull(), bare).alias("slot"))
 
-    return F.transform(raw, placed)
+def _is_marked(word: Column) -> Column:
+    return word.between(NUMBER, NAME + "\U0010ffff")
 
 
 def _windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, ``place``, ``window`` (hash of the template) and ``slots`` of every window of ``text``."""
-    raw = texts.where("text is not null").select(key, _bare_words(F.col("text")).alias("raw"))
-    words = raw.select(key, _template(F.col("raw")).alias("words"))
-    parts = words.select(key, F.col("words.slot").alias("slots"), F.transform("words.word", lambda w: F.xxhash64(w)).alias("hashes"))
+    """``key``, ``place``, ``window`` (hash of the template) and ``words`` (with their marks) of every window of ``text``."""
+    words = texts.where("text is not null").select(key, _marked_words(F.col("text")).alias("words"))
+    hashed = words.select(key, "words", F.transform(
+        "words", lambda w: F.xxhash64(F.when(_is_marked(w), F.substring(w, 1, 1)).otherwise(w))).alias("hashes"))
     last = F.greatest(F.size("hashes") - WINDOW_WORDS, F.lit(0))
     # An outer explode: Spark would test the size of an inner one's array first, and so build every array twice.
-    found = parts.select(key, F.explode_outer(F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+    found = hashed.select(key, F.explode_outer(F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
         i.alias("place"), F.xxhash64(F.slice("hashes", i + 1, WINDOW_WORDS)).alias("window"),
-        F.filter(F.slice("slots", i + 1, WINDOW_WORDS), lambda s: s.isNotNull()).alias("slots"),
-        F.least(F.size("hashes"), F.lit(WINDOW_WORDS)).alias("size")))).alias("w"))
-    literal = F.col("size") - F.size("slots") >= F.least(F.lit(LITERAL_WORDS), F.col("size") - 3)
-    return found.select(key, "w.*").where((F.col("size") > 0) & literal).drop("size")
+        F.slice("words", i + 1, WINDOW_WORDS).alias("words")))).alias("w"))
+    return found.select(key, "w.*")
+
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """Windows of benchmark items with enough words that are not placeholders."""
+    size = F.size("words")
+    literal = size - F.size(F.filter("words", _is_marked))
+    return (_windows(benchmark.select("item_id", "text").distinct(), "item_id")
+            .where((size > 0) & (literal >= F.least(F.lit(LITERAL_WORDS), size - 3)))
+            .withColumnsRenamed({"place": "item_place", "words": "item_words"}))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -90,22 +90,22 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null and empty texts match nothing. An item of fewer than eight words matches
     only a document that is that item. Repeated rows count once.
     """
-    items = saved(_windows(benchmark.select("item_id", "text").distinct(), "item_id")
-                  .withColumnsRenamed({"place": "item_place", "slots": "item_slots"}))
+    items = saved(_item_windows(benchmark))
     sizes = items.groupBy("item_id").agg(F.count("*").alias("item_windows"))
     sent = F.broadcast(items) if items.count() <= SENT_WINDOWS else items
     pairs = _windows(docs.select("doc_id", "text"), "doc_id").join(sent, "window").distinct()
     at = ["doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")]
-    matches = saved(pairs.select(*at, "item_place", F.arrays_zip("item_slots", "slots").alias("slots")))
+    matches = saved(pairs.select(*at, "item_place", F.filter(
+        F.arrays_zip("item_words", "words"), lambda s: _is_marked(s["item_words"])).alias("slots")))
     values = matches.select("doc_id", "item_id", "shift", F.explode("slots").alias("s")).select(
-        "doc_id", "item_id", "shift", "s.item_slots", "s.slots").distinct()
-    one_way = values.groupBy("doc_id", "item_id", "shift", "item_slots").agg(F.count("*").alias("n"))
-    back = values.groupBy("doc_id", "item_id", "shift", "slots").agg(F.count("*").alias("n"))
+        "doc_id", "item_id", "shift", "s.item_words", "s.words").distinct()
+    one_way = values.groupBy("doc_id", "item_id", "shift", "item_words").agg(F.count("*").alias("n"))
+    back = values.groupBy("doc_id", "item_id", "shift", "words").agg(F.count("*").alias("n"))
     unclear = one_way.where("n > 1").select("doc_id", "item_id", "shift").union(
         back.where("n > 1").select("doc_id", "item_id", "shift")).distinct()
     whole = (matches.groupBy("doc_id", "item_id", "shift").agg(
         F.countDistinct("item_place").alias("n_windows"),
-        F.min(F.forall("slots", lambda s: s["item_slots"] == s["slots"])).alias("exact"))
+        F.min(F.forall("slots", lambda s: s["item_words"] == s["words"])).alias("exact"))
         .join(sizes, "item_id").where(F.col("n_windows") * 100 >= F.col("item_windows") * LEAST_PERCENT))
     return (whole.join(unclear, ["doc_id", "item_id", "shift"], "left_anti")
             .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("exact").alias("exact")))
