@@ -3,7 +3,7 @@
 Documents are tokenized in ascending doc_id order and packed end to end. A file
 holds record batches with three columns:
 
-- ``ids``: fixed-size lists of unsigned 32-bit token ids,
+- ``ids``: fixed-size lists of unsigned token ids, of 16 bits where the whole vocabulary fits and of 32 bits otherwise,
 - ``mask``: fixed-size lists of bytes, 1 for a token and 0 for the padding that fills a file's last sequence,
 - ``ends``: the documents that end in the sequence, with the position after their last token.
 
@@ -40,13 +40,15 @@ BATCH_SEQUENCES = 256
 #: Encoded words that a Python worker remembers, and the longest one it keeps.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 40
+#: Unseen words that one call of the tokenizer encodes.
+CALL_WORDS = 256
 
 _FILES = "part int, file string, n_documents long, n_tokens long"
 
 
-def sequence_schema(length: int) -> pa.Schema:
+def sequence_schema(length: int, id_type: np.dtype) -> pa.Schema:
     """Columns of a token file."""
-    return pa.schema({"ids": pa.list_(pa.uint32(), length), "mask": pa.list_(pa.uint8(), length),
+    return pa.schema({"ids": pa.list_(pa.from_numpy_dtype(id_type), length), "mask": pa.list_(pa.uint8(), length),
                       "ends": pa.list_(pa.struct({"doc_id": pa.int64(), "end": pa.int32()}))})
 
 
@@ -61,21 +63,37 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.id_type = np.dtype("<u2" if max(self.tokenizer.get_vocab().values()) < 1 << 16 else "<u4")
+        # Added tokens are cut out of a text before anything else, so one can part words that share a call.
+        self.parting = next(((token.content, i) for i, token in self.tokenizer.get_added_tokens_decoder().items()
+                             if not (token.normalized or token.single_word or token.lstrip or token.rstrip)), None)
         self.known: dict[bytes, bytes] = {}
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Each text's ids as little-endian 32-bit integers."""
+        """Each text's ids as little-endian integers of ``id_type``."""
         words = [(text or "").encode().split() for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
-        new = list(set().union(*words) - self.known.keys())
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
         once = {}
-        for word, encoding in zip(new, found):
-            (self.known if len(word) <= REMEMBERED_BYTES else once)[word] = np.array(encoding.ids, "<u4").tobytes()
+        for word, ids in self._encode_words(set().union(*words) - self.known.keys()):
+            (self.known if len(word) <= REMEMBERED_BYTES else once)[word] = ids
         known = self.known if not once else {**self.known, **once}
         return [b"".join(map(known.__getitem__, w)) for w in words]
 
+    def _encode_words(self, words: set[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Each word with its ids. Words share calls, since a call takes longer than a word."""
+        token, token_id = self.parting or ("", None)
+        mark = token.encode()
+        shared = [w for w in words if mark not in w]
+        calls = [[w] for w in words if mark in w] + [shared[i:i + CALL_WORDS] for i in range(0, len(shared), CALL_WORDS)]
+        found = self.tokenizer.encode_batch_fast([mark.join(call).decode() for call in calls], add_special_tokens=False)
+        for call, encoding in zip(calls, found):
+            ids = np.array(encoding.ids, self.id_type)
+            cuts = np.flatnonzero(ids == token_id) if len(call) > 1 else np.zeros(0, np.int64)
+            size, data = self.id_type.itemsize, ids.tobytes()
+            for word, start, end in zip(call, [0, *(cuts + 1).tolist()], [*cuts.tolist(), len(ids)]):
+                yield word, data[start * size:end * size]
+
 
 @lru_cache(maxsize=2)
 def _loaded(spec: str) -> WordTokenizer:
@@ -92,8 +110,8 @@ def _located(path: str) -> tuple[fs.FileSystem, str]:
 class _SequenceFile:
     """Packs ids into sequences and writes them a batch at a time."""
 
-    def __init__(self, sink, length: int):
-        self.schema, self.length = sequence_schema(length), length
+    def __init__(self, sink, length: int, id_type: np.dtype):
+        self.schema, self.length, self.id_type = sequence_schema(length, id_type), length, id_type
         self.writer = pa.ipc.new_file(sink, self.schema)
         self.held, self.n_held, self.ends, self.n_tokens = [], 0, [], 0
 
@@ -107,8 +125,8 @@ class _SequenceFile:
 
     def _write(self, rows: int) -> None:
         """Write ``rows`` sequences, padding what is missing; keep the rest."""
-        ids, size = np.concatenate([*self.held, np.zeros(0, "<u4")]), rows * self.length
-        full = np.zeros(size, "<u4")
+        ids, size = np.concatenate([*self.held, np.zeros(0, self.id_type)]), rows * self.length
+        full = np.zeros(size, self.id_type)
         full[:len(ids)] = ids[:size]
         mask = (np.arange(size) < len(ids)).astype(np.uint8)
         done = [(d, e) for d, e in self.ends if e <= size]
@@ -134,7 +152,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     """Tokenize ``docs`` (``doc_id``, ``text``) in doc_id order into token files under ``folder``.
 
     ``folder`` is a URI that every executor can write. Each document ends with
-    ``end_id``; a null or empty text is that id alone. Null ids come first, and
+    ``end_id``, an id of the vocabulary; a null or empty text is that id alone. Null ids come first, and
     rows with equal ids are ordered by text. Returns the files in order: ``part``,
     ``file``, ``n_documents``, ``n_tokens`` and ``start``, the tokens before it.
     """
@@ -143,15 +161,16 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = _located(folder)
         system.create_dir(root, recursive=True)
-        part, file, end = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.arrow", np.array([end_id], "<u4").tobytes()
+        tokenizer = _loaded(spec.value)
+        part, file, end = TaskContext.get().partitionId(), f"{uuid.uuid4().hex}.arrow", np.array([end_id], tokenizer.id_type).tobytes()
         n_documents = 0
         with system.open_output_stream(f"{root}/{file}") as sink:
-            packed = _SequenceFile(sink, length)
+            packed = _SequenceFile(sink, length, tokenizer.id_type)
             for batch in batches:
                 for rows in text_slices(batch):
-                    encoded = _loaded(spec.value).encode(rows.column("text").to_pylist())
+                    encoded = tokenizer.encode(rows.column("text").to_pylist())
                     for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded):
-                        packed.add(doc_id, np.frombuffer(ids + end, "<u4"))
+                        packed.add(doc_id, np.frombuffer(ids + end, tokenizer.id_type))
                         n_documents += 1
             packed.close()
         yield pa.RecordBatch.from_pylist([{"part": part, "file": f"{folder}/{file}", "n_documents": n_documents,
@@ -199,14 +218,14 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in batch.to_pylist():
             start, out = row["start"], []
             for doc_id, ids in read_documents(open_sequences(row["file"])):
-                out.append((doc_id, start, len(ids), zlib.crc32(ids.tobytes())))
+                out.append((doc_id, start, len(ids), zlib.crc32(ids.astype("<u4").tobytes())))
                 start += len(ids)
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*out)],
                                              names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
 
 def document_checksums(files: DataFrame) -> DataFrame:
-    """Read token files back: each document's place in the whole stream, length and checksum."""
+    """Read token files back: each document's place in the whole stream, length, and checksum of its ids as 32-bit integers."""
     return (files.select("file", "start").repartition("file")
             .mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
