@@ -88,12 +88,12 @@ class Topic:
     def append_records(self, records: DataFrame) -> None:
         """Land records that already carry ``partition, offset, arrived_at`` (a dump or mirror).
 
-        Files topic only. The records of one call become one new file, so a
-        reader with ``max_files_per_trigger=1`` sees each call as one micro-batch.
+        Files topic only. Every writing task lands files of its own. A job that runs to
+        the end of the topic between two calls takes each call as one micro-batch.
         """
         if self.backend != "files":
             raise ValueError("append_records lands files; publish to Kafka with publish()")
-        records.select(*RECORD_COLUMNS).coalesce(1).write.mode("append").parquet(self.location)
+        records.select(*RECORD_COLUMNS).write.mode("append").parquet(self.location)
 
 
 def _col(c) -> Column:

@@ -45,7 +45,7 @@ def land(spark, topic, batches, first=0):
             data.append((0, offset, T0 + timedelta(seconds=5 * b, milliseconds=i),
                          bytearray(b"W1"), bytearray(message(lt, w).encode())))
         topic.append_records(spark.createDataFrame(
-            data, "partition int, offset long, arrived_at timestamp, key binary, value binary"))
+            data, "partition int, offset long, arrived_at timestamp, key binary, value binary").coalesce(1))
 
 
 class Stores:
@@ -211,7 +211,7 @@ def test_slots_split_over_micro_batches_are_processed_whole(spark, scratch):
             topic.append_records(spark.createDataFrame(
                 [(0, offset, T0 + timedelta(seconds=5 * b, milliseconds=i), bytearray(b"W1"),
                   bytearray(message(lt, w).encode()))],
-                "partition int, offset long, arrived_at timestamp, key binary, value binary"))
+                "partition int, offset long, arrived_at timestamp, key binary, value binary").coalesce(1))
     stores = Stores(spark, scratch, "split")
     run_both(spark, topic, stores, f"{scratch}/ck")
     assert stores.history_rows() == EXPECTED_HISTORY
