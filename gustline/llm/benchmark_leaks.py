@@ -4,7 +4,7 @@ A text becomes a template: numbers, units and names turn into typed placeholders
 and what they stood for is kept aside as slots. Documents and benchmark items meet
 where eight consecutive template words are equal. An item counts as leaked when
 most of its windows occur in a row and the slots agree: one value in the item
-always stands for one value in the document, and the other way round. Everything
+always stands for one value in the document. Everything
 is built from Spark's own functions.
 """
 
@@ -100,9 +100,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     values = matches.select("doc_id", "item_id", "shift", F.explode("slots").alias("s")).select(
         "doc_id", "item_id", "shift", "s.item_words", "s.words").distinct()
     one_way = values.groupBy("doc_id", "item_id", "shift", "item_words").agg(F.count("*").alias("n"))
-    back = values.groupBy("doc_id", "item_id", "shift", "words").agg(F.count("*").alias("n"))
-    unclear = one_way.where("n > 1").select("doc_id", "item_id", "shift").union(
-        back.where("n > 1").select("doc_id", "item_id", "shift")).distinct()
+    unclear = one_way.where("n > 1").select("doc_id", "item_id", "shift").distinct()
     whole = (matches.groupBy("doc_id", "item_id", "shift").agg(
         F.countDistinct("item_place").alias("n_windows"),
         F.min(F.forall("slots", lambda s: s["item_words"] == s["words"])).alias("exact"))

@@ -235,6 +235,17 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
 
 
+def leaks_of(spark, item, *texts):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    return {r.doc_id for r in found.collect()}
+
+
+def test_leaks_whose_new_numbers_coincide(spark):
+    asked = "a basket holds 3 apples and 5 pears so how many pieces of fruit are in it now"
+    assert leaks_of(spark, asked, asked.replace("3", "4").replace("5", "4")) == {0}
+
+
 def test_digest_of_kept_words(spark, data_root):
     found = repeated_passages.run_repeated_passages(spark, f"{data_root}/sf0.001").where("n_words = 0").collect()
     assert all(r.kept_sha256 == hashlib.sha256(b"").hexdigest() for r in found)
