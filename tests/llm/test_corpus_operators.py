@@ -241,6 +241,15 @@ def leaks_of(spark, item, *texts):
     return {r.doc_id for r in found.collect()}
 
 
+def test_leaks_with_words_added_dropped_or_changed(spark):
+    for size in (15, 22, 60):
+        words = [re.sub(r"\d", lambda d: "abcdefghij"[int(d[0])], w) for w in sentence(11, size).split()]
+        edits = [[*words[:k], *new, *words[k + gone:]] for k in range(size) for new, gone in ((["new"], 0), ([], 1), (["new"], 1))]
+        assert leaks_of(spark, " ".join(words), *map(" ".join, edits)) == set(range(3 * size))
+    asked = "the baker sends nine fresh loaves over to Boris who then cuts each of them into slices"
+    assert leaks_of(spark, asked, asked.replace("Boris", "John Smith"), " ".join(asked.split()[:7])) == {0}
+
+
 def test_leaks_whose_new_numbers_coincide(spark):
     asked = "a basket holds 3 apples and 5 pears so how many pieces of fruit are in it now"
     assert leaks_of(spark, asked, asked.replace("3", "4").replace("5", "4")) == {0}
