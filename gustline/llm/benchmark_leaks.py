@@ -47,7 +47,7 @@ def _marked_words(text: Column) -> Column:
     """Words in lower case without the punctuation around them, each after its mark if it has one.
 
     A unit is one of ``UNITS`` after a number, and a name is a capitalised word
-    inside a sentence. The marks are set on the whole text, since conditions on
+    inside a sentence. An ß becomes ss, as it does in capitals. The marks are set on the whole text, since conditions on
     every single word of a corpus would take most of the time.
     """
     words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
@@ -60,7 +60,7 @@ def _marked_words(text: Column) -> Column:
             (f"(?i)( {NUMBER}[^ ]*+) (?=(?:{'|'.join(UNITS)})[.?!]*+(?![^ ]))", "$1 " + UNIT),
             (r"(?<![.?!])[.?!]++(?![^ ])", "")):
         marked = F.regexp_replace(marked, pattern, replacement)
-    return F.when(F.size(words) > 0, F.split(F.lower(F.substr(marked, F.lit(2))), " ")).otherwise(F.array())
+    return F.when(F.size(words) > 0, F.split(F.replace(F.lower(F.substr(marked, F.lit(2))), F.lit("ß"), F.lit("ss")), " ")).otherwise(F.array())
 
 
 def _is_marked(word: Column) -> Column:
@@ -112,7 +112,7 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
     windows = _windows(benchmark.select("item_id", "text").distinct(), "item_id").where(F.array_join("words", "") != "")
     found = _with_place(windows.withColumns({"item_size": F.size("words"), "verbatim": F.col("at") >= F.size("starts")}),
                         "item_place", "item_words")
-    return found.where(F.size(F.filter("item_words", _is_marked)) <= MOST_PLACEHOLDERS)
+    return found.where(F.col("verbatim") | (F.size(F.filter("item_words", _is_marked)) <= MOST_PLACEHOLDERS))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

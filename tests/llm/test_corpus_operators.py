@@ -229,7 +229,7 @@ def test_benchmark_leaks(spark):
     docs = spark.createDataFrame([(i, t, 7) for i, t in enumerate([*texts])] + [(0, texts[0], 7)], "doc_id long, text string, item_id long")
     items = spark.createDataFrame([(1, asked), (2, None), (3, "")], "item_id long, text string")
     found = {r.doc_id: r.exact for r in benchmark_leaks.find_leaks(docs, items).collect()}
-    assert {0: True, 1: False, 7: True}.items() <= found.items() and not {2, 3, 4, 6} & found.keys()
+    assert found == {0: True, 1: False, 5: True, 7: True}
     kept = benchmark_leaks.remove_leaks(docs, items)
     assert kept.columns == docs.columns and {r.doc_id for r in kept.collect()} >= {2, 3, 4, 6}
     assert benchmark_leaks.find_leaks(docs, items.limit(0)).count() == 0
@@ -250,6 +250,12 @@ def test_leaks_with_words_added_dropped_or_changed(spark):
     assert leaks_of(spark, asked, asked.replace("Boris", "John Smith"), " ".join(asked.split()[:7])) == {0}
 
 
+def test_leaks_word_for_word_in_any_case(spark):
+    for asked in ("How Many Red Apples Did Old Anna Sell To Young Boris At The Fair", "1 2 4 8 16 32 64 128 256 512 1024 what",
+                  "die große Straße führt an Anna und Boris vorbei bis zum Fluß hinter Köln"):
+        assert leaks_of(spark, asked, asked, asked.upper(), asked.lower(), asked.title(), sentence(9, 200)) == {0, 1, 2, 3}
+
+
 def test_leaks_whose_new_numbers_coincide(spark):
     asked = "a basket holds 3 apples and 5 pears so how many pieces of fruit are in it now"
     assert leaks_of(spark, asked, asked.replace("3", "4").replace("5", "4")) == {0}
