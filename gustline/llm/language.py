@@ -26,6 +26,8 @@ TEXTS_PER_LANGUAGE = 2_000
 #: The most frequent words, and letter sequences of each length, that the model keeps.
 MAX_WORDS = 60_000
 MAX_SEQUENCES = 20_000
+#: Share of a text that the model must know for its language to count as identified.
+LEAST_KNOWN = 0.25
 REMEMBERED_WORDS = 300_000
 UNDETERMINED = "und"
 
@@ -41,6 +43,7 @@ class LanguageModel:
     sequences: list[dict[str, np.ndarray]]
     known: dict[str, int] = field(default_factory=dict, repr=False)
     votes: np.ndarray | None = field(default=None, repr=False)
+    shares: dict[str, float] = field(default_factory=dict, repr=False)
 
     def vote(self, word: str) -> np.ndarray:
         """A word's log frequency in each language."""
@@ -70,6 +73,22 @@ class LanguageModel:
         best = int(total.argmax())
         return self.languages[best], float(1 / np.exp(np.maximum(total - total[best], -700)).sum())
 
+    def known_share(self, text: str | None) -> float:
+        """How much of a text the model knows, from 0 to 1: the mean over its words.
+
+        An unknown word counts by the share of its four-letter sequences that are known.
+        """
+        words = _WORD.findall((text or "").lower())
+        if len(self.shares) > REMEMBERED_WORDS:
+            self.shares.clear()
+        for word in words:
+            if word not in self.shares:
+                marked = f" {word} "
+                parts = [marked[i:i + LONGEST] for i in range(max(1, len(marked) - LONGEST + 1))]
+                table = self.sequences[min(LONGEST, len(marked))]
+                self.shares[word] = 1.0 if word in self.words else sum(p in table for p in parts) / len(parts)
+        return sum(map(self.shares.__getitem__, words)) / len(words) if words else 0.0
+
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit on ``text`` and ``lang``; rows with a null in either are left out.
@@ -117,8 +136,18 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text has an identified language, with all their columns."""
-    return docs.where(_predictor(docs, model)(F.col("text").cast("string"))["lang"] != UNDETERMINED)
+    """The rows of ``docs`` whose text is in a language that the model knows, with all their columns.
+
+    Texts in other languages or scripts, of which it knows hardly any word or letter sequence, go.
+    """
+    sent = docs.sparkSession.sparkContext.broadcast(model)
+
+    @F.pandas_udf("boolean")
+    def is_known(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in parts:
+            yield pd.Series([sent.value.known_share(t) >= LEAST_KNOWN for t in texts], dtype=bool)
+
+    return docs.where(is_known(F.col("text").cast("string")))
 
 
 def _predictor(docs: DataFrame, model: LanguageModel):

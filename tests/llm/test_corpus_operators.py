@@ -174,6 +174,14 @@ def test_languages(spark):
     assert language.identify_languages(asked, nothing).where("lang_pred <> 'und'").count() == 0
 
 
+def test_texts_in_unlearned_languages_go(spark):
+    learned = [("the quick brown fox jumps over the lazy dog", "en"), ("der schnelle braune fuchs springt", "de")] * 3
+    model = language.fit_language_model(spark.createDataFrame(learned, "text string, lang string"))
+    asked = spark.createDataFrame([(1, "The dog jumps over foxes"), (2, "быстрая лиса прыгает"), (3, "xqzv wkpt jjqx"), (4, "Der Fuchs")],
+                                  "doc_id long, text string")
+    assert sorted(r.doc_id for r in language.keep_identified(asked, model).collect()) == [1, 4]
+
+
 def test_toxicity_on_held_out_texts(spark):
     # "grobnik" and its endings are made up to stand for insults.
     def text(i):
