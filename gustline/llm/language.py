@@ -23,9 +23,6 @@ from gustline.sources.tables import table_path
 LONGEST = 4
 #: The model is fitted on about so many texts of each language, chosen by the hash of their text.
 TEXTS_PER_LANGUAGE = 2_000
-#: The most frequent words, and letter sequences of each length, that the model keeps.
-MAX_WORDS = 60_000
-MAX_SEQUENCES = 20_000
 #: Share of a text that the model must know for its language to count as identified.
 LEAST_KNOWN = 0.25
 REMEMBERED_WORDS = 300_000
@@ -93,8 +90,8 @@ class LanguageModel:
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit on ``text`` and ``lang``; rows with a null in either are left out.
 
-    Texts are counted on the cluster, and the driver gets the most frequent words
-    and letter sequences only. Without labelled texts every prediction is ``und``.
+    Texts are counted on the cluster, and the driver gets every repeated word and
+    every letter sequence of the chosen texts. Without labelled texts every prediction is ``und``.
     """
     rows = labelled.where("text is not null and lang is not null").select("text", "lang")
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
@@ -107,11 +104,10 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     words = saved(chosen.select("lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("item")).where("item <> ''")
              .groupBy("lang", "item").agg(F.count("*").alias("n")).groupBy("item").agg(*columns))
 
-    def most_frequent(counts: DataFrame, limit: int) -> dict[str, np.ndarray]:
-        every = sum(F.col(f"n{i}") for i in range(len(languages)))
-        top = counts.orderBy(F.desc(every), "item").limit(limit).collect()
-        table = np.array([r[1:] for r in top], dtype=float).reshape(-1, len(languages)) + 0.5
-        return dict(zip([r[0] for r in top], np.log(table / table.sum(axis=0))))
+    def log_frequencies(counts: DataFrame) -> dict[str, np.ndarray]:
+        every = counts.collect()
+        table = np.array([r[1:] for r in every], dtype=float).reshape(-1, len(languages)) + 0.5
+        return dict(zip([r[0] for r in every], np.log(table / table.sum(axis=0))))
 
     marked = words.withColumn("item", F.concat(F.lit(" "), "item", F.lit(" ")))
     sums = [F.sum(f"n{i}").alias(f"n{i}") for i in range(len(languages))]
@@ -119,9 +115,9 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     for n in range(1, LONGEST + 1):
         cut = F.transform(F.sequence(F.lit(1), F.length("item") - (n - 1)), lambda i: F.substring(F.col("item"), i, F.lit(n)))
         parts = marked.where(F.length("item") >= n).select(F.explode(cut).alias("item"), *[f"n{i}" for i in range(len(languages))])
-        sequences.append(most_frequent(parts.groupBy("item").agg(*sums), MAX_SEQUENCES))
-    return LanguageModel(languages, most_frequent(words.where(
-        sum(F.col(f"n{i}") for i in range(len(languages))) > 1), MAX_WORDS), sequences)
+        sequences.append(log_frequencies(parts.groupBy("item").agg(*sums)))
+    return LanguageModel(languages, log_frequencies(words.where(
+        sum(F.col(f"n{i}") for i in range(len(languages))) > 1)), sequences)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

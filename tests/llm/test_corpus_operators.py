@@ -182,6 +182,14 @@ def test_texts_in_unlearned_languages_go(spark):
     assert sorted(r.doc_id for r in language.keep_identified(asked, model).collect()) == [1, 4]
 
 
+def test_languages_keep_the_words_of_small_samples(spark):
+    letters = "abcdefghijklmnopqrst"
+    many = " ".join(a + b + c + d for a in letters for b in letters for c in letters for d in letters[:10])
+    learned = [(many, "aa")] * 2 + [("zwzw " * 2, "bb")]
+    model = language.fit_language_model(spark.createDataFrame(learned, "text string, lang string"))
+    assert len(model.words) == 80_001 and "zwzw" in model.words
+
+
 def test_toxicity_on_held_out_texts(spark):
     # "grobnik" and its endings are made up to stand for insults.
     def text(i):
