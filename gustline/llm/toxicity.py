@@ -27,8 +27,6 @@ from gustline.sources.tables import table_path
 LETTERS = 4
 EXPRESSION_WORDS = 2
 DISCOUNT = 0.75
-#: The model keeps the most frequent letter sequences; natural languages have fewer.
-MAX_SEQUENCES = 400_000
 #: One labelled text in so many fits the logistic curve instead of the counts.
 CURVE_SHARE = 4
 LEAST_TOXIC_SCORE = 0.7
@@ -126,7 +124,7 @@ def fit_toxicity(labelled: DataFrame) -> Evidence:
     """Fit on ``text`` and ``toxic`` (0 or 1); rows with a null in either are left out.
 
     Word counts of all labelled texts are summed on the cluster; the driver gets
-    at most ``MAX_SEQUENCES`` letter sequences. Without texts of both classes the
+    every letter sequence with its two counts. Without texts of both classes the
     evidence is nothing and every score is the share of toxic texts.
     """
     rows = labelled.where("text is not null and toxic in (0, 1)").select(
@@ -138,8 +136,7 @@ def fit_toxicity(labelled: DataFrame) -> Evidence:
     sequences = (spelled.select("ordinary", "toxic", F.explode(F.transform(
         F.sequence(F.lit(1), F.length("spelled") - (LETTERS - 1)),
         lambda i: F.substring(F.col("spelled"), i, F.lit(LETTERS)))).alias("letters"))
-        .groupBy("letters").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
-        .orderBy(F.desc(F.col("ordinary") + F.col("toxic")), "letters").limit(MAX_SEQUENCES))
+        .groupBy("letters").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic")))
     model = kneser_ney_evidence([tuple(r) for r in sequences.collect()])
     found = (with_evidence(rows.where("for_curve").select("text", "toxic"), model)
              .groupBy(F.round("evidence", 2).alias("x"))

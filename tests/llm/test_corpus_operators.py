@@ -206,6 +206,13 @@ def test_toxicity_on_held_out_texts(spark):
     toxicity.fit_toxicity(learned.limit(0))
 
 
+def test_toxicity_learns_from_every_letter_sequence(spark):
+    letters = "abcdefghijklmnopqrstuvwxyzàéîõ"
+    texts = [" ".join(a + b + c + d for c in letters for d in letters) for a in letters for b in letters]
+    learned = spark.createDataFrame([(t, i % 2) for i, t in enumerate(texts)], "text string, toxic int")
+    assert len(toxicity.fit_toxicity(learned).sequences) > 500_000
+
+
 def test_fingerprints(spark, docs, rows):
     made = fingerprints.with_fingerprint(docs.where("doc_id is not null"))
     pairs = made.alias("a").join(made.alias("b").where("doc_id in (0, 2, 4, 12)"), F.lit(True)).select(
