@@ -8,10 +8,11 @@ shorter text is one shingle. The join is exact: it finds every link between text
    widespread shingles last. Nodes that share one there become neighbours of the first of them.
 3. Neighbours are dealt into tiles by size. A tile holds the sets of one size band and of
    the next smaller one, since sets too different in size cannot be similar.
-4. In a tile every set has a bit map of hashed shingles. The bits in which two maps differ
-   bound the sets' overlap from above; only pairs that pass are intersected.
+4. In a tile stands only a bit map of each set's hashed shingles. The bits in which two maps
+   differ bound the sets' overlap from above, and pairs that pass may be similar.
+5. Sets that such pairs connect come together once, and are intersected as sorted arrays.
 
-Tiles of bounded size hold a list too long for one; what is still apart is compared across them.
+A tile or group too large for one task is cut into parts, and what is still apart is compared across them.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from gustline.llm.components import connected_components
 from gustline.llm.lineage import saved
 from gustline.llm.near_duplicates import set_key, shingles
+from gustline.llm.screens import SCREEN_BITS, passes, screen_of
 from gustline.llm.wordhash import hash_words, text_slices, windows
 from gustline.sources.tables import table_path
 
@@ -36,8 +38,10 @@ MIN_PERCENT = 80
 COUNTER_BITS = 16
 #: Sizes in one band differ by less than this factor, a little more than a link allows.
 BAND = 1.26
-#: Shingles that one tile holds in memory, about 24 bytes each.
-TILE_SHINGLES = 2_000_000
+#: Shingles whose bits one tile holds in memory, at most half a byte each.
+TILE_SHINGLES = 20_000_000
+#: Shingles that are intersected in one task, about 24 bytes each.
+GROUP_SHINGLES = 2_000_000
 
 
 def least_overlap(sizes: np.ndarray) -> np.ndarray:
@@ -87,130 +91,175 @@ def join_similar(docs: DataFrame) -> DataFrame:
 
     def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
-                words = hash_words(part.column("text"), lower=True)
-                sets = [shingles(words.of(i)) for i in range(len(words))]
+            for part, sets in _sets(batch):
+                part, sets = part.filter(pa.array([len(s) > 0 for s in sets], pa.bool_())), [s for s in sets if len(s)]
                 yield pa.RecordBatch.from_arrays([
                     part.column("doc_id"), part.column("text_key"), pa.array([len(s) for s in sets], pa.int64()),
-                    pa.array([set_key(s) if len(s) else None for s in sets], pa.binary()),
+                    pa.array(map(set_key, sets), pa.binary()),
                     pa.array([first_shingles(s, spread.value).view(np.int64) for s in sets], pa.list_(pa.int64())),
-                ], names=["doc_id", "text_key", "n_shingles", "set_key", "marks"])
+                    pa.array([bit_map(s).tobytes() for s in sets], pa.binary()),
+                ], names=["doc_id", "text_key", "size", "set_key", "marks", "bits"])
 
-    rows = saved(texts.mapInArrow(
-        sets_of, "doc_id long, text_key long, n_shingles long, set_key binary, marks array<long>"))
-    nodes = saved(rows.where("set_key is not null").groupBy("set_key").agg(
+    nodes = saved(texts.mapInArrow(
+        sets_of, "doc_id long, text_key long, size long, set_key binary, marks array<long>, bits binary").groupBy("set_key").agg(
         F.min("doc_id").alias("first_id"), F.min(F.struct("doc_id", "text_key")).alias("example"),
-        F.first("n_shingles").alias("size"), F.first("marks").alias("marks"))
+        F.first("size").alias("size"), F.first("marks").alias("marks"), F.first("bits").alias("bits"))
         .withColumn("node", F.monotonically_increasing_id()))
-    roots = connected_components(_links(_neighbours(nodes), nodes.select("node", "size", "example"), texts))
+    roots = connected_components(_links(nodes, texts))
     placed = nodes.select("set_key", "node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     names = placed.groupBy("root").agg(F.min("first_id").alias("component_id"))
     by_set = placed.join(names, "root").select("set_key", "component_id")
+    rows = texts.mapInArrow(_set_keys, "doc_id long, n_shingles long, set_key binary")
     return rows.join(by_set, "set_key", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_key").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
 
 
+def _set_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for part, sets in _sets(batch):
+            yield pa.RecordBatch.from_arrays([
+                part.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
+                pa.array([set_key(s) if len(s) else None for s in sets], pa.binary())], names=["doc_id", "n_shingles", "set_key"])
+
+
+def _sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, list[np.ndarray]]]:
+    for part in text_slices(batch):
+        words = hash_words(part.column("text"), lower=True)
+        yield part, [shingles(words.of(i)) for i in range(len(words))]
+
+
 def _neighbours(nodes: DataFrame) -> DataFrame:
     """(``head``, ``node``): nodes that share one of their first shingles with ``head``, the first node to have it."""
     posted = nodes.select("node", F.explode("marks").alias("mark"))
-    shared = posted.groupBy("mark").agg(F.min("node").alias("head"), F.max("node").alias("last")).where("head < last")
+    shared = posted.groupBy("mark").agg(F.min("node").alias("head"), F.count("*").alias("holders")).where("holders > 1")
     return posted.join(shared, "mark").select("head", "node").distinct()
 
 
-def _links(neighbours: DataFrame, nodes: DataFrame, texts: DataFrame, tile_shingles: int = TILE_SHINGLES) -> DataFrame:
-    """Links (``a``, ``b``) that connect all similar nodes among the neighbours of each head."""
+def _tiles(neighbours: DataFrame, nodes: DataFrame) -> DataFrame:
+    """(``list``, ``node``, ``size``): neighbours of one head whose sizes allow a link."""
     band = F.floor(F.log("size") / F.log(F.lit(BAND))).cast("int")
     banded = (neighbours.join(nodes.select("node", "size", band.alias("own_band")), "node")
               .withColumn("band", F.explode(F.array(F.col("own_band"), F.col("own_band") + 1))))
     # A tile without sets of its own band only repeats the tile below.
-    tiles = (banded.groupBy("head", "band").agg(
-        F.count("*").alias("members"), F.max(F.col("own_band") == F.col("band")).alias("needed"), F.min("node").alias("lead"),
-        F.ceil(F.sum("size") / tile_shingles).alias("parts")).where("members > 1 and needed").drop("members", "needed"))
-    dealt = saved(banded.join(tiles, ["head", "band"]).select(
-        "head", "band", "lead", "parts", "node", F.pmod(F.xxhash64("node"), "parts").alias("part")))
-    sets = saved(dealt.select("node").distinct().join(nodes, "node").join(
-        texts.withColumnRenamed("doc_id", "id"),
-        F.col("example.doc_id").eqNullSafe(F.col("id")) & (F.col("example.text_key") == F.col("text_key")))
-        .select("node", "size", "text").dropDuplicates(["node"]))
-    # The lead joins every part of its tile, so that the parts hang together.
-    leads = dealt.where("parts > 1 and node = lead").select(
-        "head", "band", _each("parts").alias("part"), "node")
-    blocks = dealt.select("head", "band", "part", "node").union(leads).distinct().join(sets.drop("size"), "node")
-    links = saved(blocks.groupBy("head", "band", "part").applyInArrow(_link_tile, "a long, b long"))
-    large = dealt.where("parts > 1")
-    return links if large.isEmpty() else links.union(_links_across(large, links, sets, tile_shingles))
+    needed = banded.groupBy("head", "band").agg(F.count("*").alias("members"), F.max(F.col("own_band") == F.col("band")).alias("own"))
+    return banded.join(needed.where("members > 1 and own"), ["head", "band"]).select(F.struct("head", "band").alias("list"), "node", "size")
 
 
-def _each(count: str) -> F.Column:
-    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+def _links(nodes: DataFrame, texts: DataFrame, tile_shingles: int = TILE_SHINGLES, group_shingles: int = GROUP_SHINGLES) -> DataFrame:
+    """Links (``a``, ``b``) that connect all similar nodes."""
+    tiles = saved(_tiles(_neighbours(nodes), nodes))
+    possible = connected_components(_links_in_lists(tiles, nodes.select("node", "bits"), _possible_links, tile_shingles))
+    grouped = possible.union(possible.select(F.col("root").alias("node"), "root").distinct())
+    groups = saved(grouped.join(nodes.select("node", "size", "example"), "node").withColumnRenamed("root", "list"))
+    return _links_in_lists(groups.drop("example"), _texts_of(groups, texts), _real_links, group_shingles)
 
 
-def _links_across(large: DataFrame, links: DataFrame, sets: DataFrame, tile_shingles: int) -> DataFrame:
-    """Links between the parts of large tiles, for nodes not yet connected to the tile's lead."""
+def _texts_of(groups: DataFrame, texts: DataFrame) -> DataFrame:
+    """(``node``, ``text``) of the nodes in ``groups``; a screen keeps most other texts where they are."""
+    wanted = groups.select("node", "example.*")
+    screen = screen_of(wanted.select(F.pmod("text_key", F.lit(SCREEN_BITS)).cast("int").alias("bit")))
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(passes(screen, batch.column("text_key").to_numpy().view(np.uint64))))
+
+    found = texts.mapInArrow(listed, texts.schema).toDF("id", "text", "key")
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_key") == F.col("key"))
+    return wanted.join(found, same).select("node", "text").dropDuplicates(["node"])
+
+
+def _links_in_lists(lists: DataFrame, sets: DataFrame, link, most_shingles: int) -> DataFrame:
+    """Links that connect what ``link`` finds similar within each list (``list``, ``node``, ``size``); ``sets`` has its input."""
+    parts = lists.groupBy("list").agg(F.min("node").alias("lead"), F.ceil(F.sum("size") / most_shingles).alias("parts"))
+    dealt = lists.join(parts, "list").withColumn("part", F.pmod(F.xxhash64("node"), "parts"))
+    # The lead joins every part of its list, so that the parts hang together.
+    leads = parts.where("parts > 1").select("list", F.col("lead").alias("node"), _each("parts").alias("part"))
+    blocks = dealt.select("list", "node", "part").union(leads).distinct().join(sets, "node")
+    links = saved(blocks.groupBy("list", "part").applyInArrow(link, "a long, b long"))
+    large = dealt.where("parts > 1")
+    if large.isEmpty():
+        return links
+    # Nodes not yet connected to their list's lead meet all others of the list.
     roots = connected_components(links)
     placed = (large.join(roots, "node", "left").join(roots.toDF("lead", "lead_root"), "lead", "left")
               .withColumn("apart", F.coalesce("root", "node") != F.coalesce("lead_root", "lead")))
-    apart = placed.where("apart").join(sets.select("node", "size"), "node")
-    shares = apart.groupBy("head", "band").agg(F.ceil(F.sum("size") / tile_shingles).alias("shares"))
-    split = placed.join(shares, ["head", "band"])
+    shares = placed.where("apart").groupBy("list").agg(F.ceil(F.sum("size") / most_shingles).alias("shares"))
+    split = placed.join(shares, "list")
     asked = split.where("apart").withColumn("share", F.pmod(F.xxhash64("node", F.lit(1)), "shares")).select(
-        "head", "band", "share", _each("parts").alias("part"), "node")
-    others = split.select("head", "band", _each("shares").alias("share"), "part", "node")
-    blocks = asked.union(others).distinct().join(sets.drop("size"), "node")
-    return saved(blocks.groupBy("head", "band", "share", "part").applyInArrow(_link_tile, "a long, b long"))
+        "list", "share", _each("parts").alias("part"), "node")
+    met = asked.union(split.select("list", _each("shares").alias("share"), "part", "node")).distinct().join(sets, "node")
+    return links.union(saved(met.groupBy("list", "share", "part").applyInArrow(link, "a long, b long")))
 
 
-def _link_tile(tile: pa.Table) -> pa.Table:
-    nodes, sets = [], []
-    for batch in tile.select(["node", "text"]).combine_chunks().to_batches():
-        for part in text_slices(batch):
-            words = hash_words(part.column("text"), lower=True)
-            nodes.append(part.column("node").to_numpy())
-            sets += [shingles(words.of(i)) for i in range(len(words))]
-    nodes, first = np.concatenate(nodes), first_linked(sets)
-    linked = np.flatnonzero(first != np.arange(len(first)))
-    return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
+def _each(count: str) -> F.Column:
+    return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
 
 
-def bit_maps(sets: list[np.ndarray]) -> np.ndarray:
-    """A row of 64-bit words for each set, with a bit for each hash; twice as many bits as the largest set has hashes."""
+def bit_map(hashes: np.ndarray) -> np.ndarray:
+    """A bit for each hash, at least twice as many bits as hashes: first their number in 64-bit words, then the set's size."""
     bits = 64
-    while bits < 2 * max(map(len, sets)) and bits < 1 << 16:
+    while bits < 2 * len(hashes):
         bits *= 2
-    maps = np.zeros((len(sets), bits // 64), dtype=np.uint64)
-    for row, hashes in zip(maps, sets):
-        on = np.zeros(bits, dtype=bool)
-        on[(hashes % np.uint64(bits)).astype(np.int64)] = True
-        row[:] = np.packbits(on).view(np.uint64)
-    return maps
-
-
-def first_linked(sets: list[np.ndarray]) -> np.ndarray:
-    """For each set, the first set of its component under links of ``MIN_PERCENT`` similarity."""
-    sizes, maps = np.array([len(s) for s in sets]), bit_maps(sets)
-    first, waiting = np.full(len(sets), -1), np.arange(len(sets))
+    on = np.zeros(bits, dtype=bool)
+    on[(hashes % np.uint64(bits)).astype(np.int64)] = True
+    return np.concatenate([np.array([len(hashes)], dtype=np.uint64), np.packbits(on).view(np.uint64)])
+
+
+def halved(maps: np.ndarray) -> np.ndarray:
+    """The same maps with half as many bits."""
+    return maps[..., :maps.shape[-1] // 2] | maps[..., maps.shape[-1] // 2:]
+
+
+def _possible_links(tile: pa.Table) -> pa.Table:
+    """Links between sets of which the bit maps allow a similarity of ``MIN_PERCENT``."""
+    stored = [np.frombuffer(b, np.uint64) for b in tile.column("bits").to_pylist()]
+    sizes, width = np.array([m[0] for m in stored]).astype(np.int64), min(map(len, stored)) - 1
+    maps = np.zeros((len(stored), width), dtype=np.uint64)
+    for i, words in enumerate(stored):
+        words = words[1:]
+        while len(words) > width:
+            words = halved(words)
+        maps[i] = words
+
+    def similar(x: int, others: np.ndarray) -> np.ndarray:
+        both = sizes[x] + sizes[others]
+        differing = np.bitwise_count(maps[others] ^ maps[x]).sum(axis=1, dtype=np.int64)
+        return (both - differing) // 2 >= least_overlap(both)
+
+    return _star_links(tile.column("node").to_numpy(), similar)
+
+
+def _real_links(group: pa.Table) -> pa.Table:
+    """Links between sets with a similarity of ``MIN_PERCENT``."""
+    nodes, sets = [], []
+    for batch in group.select(["node", "text"]).combine_chunks().to_batches():
+        for part, found in _sets(batch):
+            nodes.append(part.column("node").to_numpy())
+            sets += found
+    sizes = np.array([len(s) for s in sets])
+
+    def similar(x: int, others: np.ndarray) -> np.ndarray:
+        every = np.concatenate([sets[i] for i in others])
+        shared = sets[x][np.minimum(np.searchsorted(sets[x], every), sizes[x] - 1)] == every
+        common = np.add.reduceat(shared, np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+        return common >= least_overlap(sizes[x] + sizes[others])
+
+    return _star_links(np.concatenate(nodes), similar)
+
+
+def _star_links(nodes: np.ndarray, similar) -> pa.Table:
+    """Link every node to the first of its component under ``similar(one, others)``."""
+    first, waiting = np.full(len(nodes), -1), np.arange(len(nodes))
     while len(waiting):
         seed, waiting = waiting[0], waiting[1:]
         first[seed], reached = seed, [seed]
         while reached and len(waiting):
-            x = reached.pop()
-            both = sizes[x] + sizes[waiting]
-            differing = np.bitwise_count(maps[waiting] ^ maps[x]).sum(axis=1, dtype=np.int64)
-            possible = np.flatnonzero((both - differing) // 2 >= least_overlap(both))
-            if not len(possible):
-                continue
-            near = possible[_common(sets[x], [sets[i] for i in waiting[possible]]) >= least_overlap(both[possible])]
+            near = similar(reached.pop(), waiting)
             first[waiting[near]] = seed
             reached += waiting[near].tolist()
-            waiting = np.delete(waiting, near)
-    return first
-
-
-def _common(one: np.ndarray, others: list[np.ndarray]) -> np.ndarray:
-    """Size of the intersection of a sorted set with each of the others."""
-    every = np.concatenate(others)
-    found = one[np.minimum(np.searchsorted(one, every), len(one) - 1)] == every
-    return np.add.reduceat(found, np.cumsum([0, *map(len, others[:-1])]), dtype=np.int64)
+            waiting = waiting[~near]
+    linked = np.flatnonzero(first != np.arange(len(first)))
+    return pa.table({"a": nodes[linked], "b": nodes[first[linked]]})
 
 
 def run_jaccard_join(spark: SparkSession, data_dir: str) -> DataFrame:

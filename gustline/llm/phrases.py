@@ -6,8 +6,8 @@ columns then sums the windows that begin alike, which counts every shorter phras
 
 A phrase is never more frequent than the pairs of words in it. So a first pass counts
 words, a second one pairs of frequent words, and windows end before a pair that is
-too rare. Both passes leave a bit map of fixed size; a clash of bits only lets a
-window grow longer than needed, and changes no count.
+too rare. Both passes leave a screen of fixed size; what it lets pass needlessly
+makes a window longer, and changes no count.
 """
 
 from __future__ import annotations
@@ -17,10 +17,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.lineage import saved
+from gustline.llm.screens import bit_of, passes, screen_of
 from gustline.llm.wordhash import hash_words, mix, text_slices
 from gustline.sources.tables import table_path
 
@@ -28,8 +30,7 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 NO_LANGUAGE = "und"
-#: Size of the bit maps of frequent words and pairs: 16 MB each.
-SCREEN_BITS = 1 << 27
+ROWS_A_BATCH = 50_000
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
 _NEWLINE = 10
@@ -67,56 +68,46 @@ class _Text:
         return mix(self.hashes * np.uint64(3) + np.append(self.hashes[1:], np.uint64(0)))
 
 
-def _passes(screen: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes % np.uint64(SCREEN_BITS)
-    return (screen[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
-def _frequent_pairs(docs: DataFrame, min_count: int) -> np.ndarray:
-    """Bits of the pairs of neighbouring words that occur at least ``min_count`` times."""
-    words = _screen(docs, lambda t: t.hashes, min_count)
-
-    def pairs_of_frequent_words(text: _Text) -> np.ndarray:
-        known = _passes(words.value, text.hashes)
-        return text.pairs()[text.joined & known & np.append(known[1:], False)]
-
-    return _screen(docs, pairs_of_frequent_words, min_count)
-
-
-def _screen(docs: DataFrame, listed, min_count: int):
-    """Broadcast one bit for each hash that ``listed`` gives at least ``min_count`` times over all texts."""
+def _frequent(docs: DataFrame, listed, min_count: int) -> Broadcast:
+    """A screen for the hashes that ``listed`` gives at least ``min_count`` times over all texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                bits, counts = np.unique(listed(_Text(part)) % np.uint64(SCREEN_BITS), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(bits.astype(np.int32)), pa.array(counts)], names=["bit", "n"])
+                bits, counts = np.unique(bit_of(listed(_Text(part))), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts)], names=["bit", "n"])
 
-    frequent = docs.mapInArrow(count, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n")).where(F.col("n") >= min_count)
-    # Spark's bit maps hold 4 KB each, so the driver gets a bounded number of rows of a bounded size.
-    maps = frequent.groupBy((F.col("bit") / 32768).cast("int").alias("at")).agg(
-        F.bitmap_construct_agg(F.expr("bitmap_bit_position(1 + bit % 32768)")).alias("bits"))
-    screen = np.zeros(SCREEN_BITS // 8, dtype=np.uint8)
-    for row in maps.toLocalIterator():
-        screen[row["at"] * 4096:(row["at"] + 1) * 4096] = np.frombuffer(row["bits"], np.uint8)
-    return docs.sparkSession.sparkContext.broadcast(screen)
+    counted = docs.mapInArrow(count, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n"))
+    return screen_of(counted.where(F.col("n") >= min_count).select("bit"))
 
 
 def longest_windows(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, ``w1`` to ``w5`` and ``n``: how often each padded window occurs in some run of texts."""
-    frequent = _frequent_pairs(docs, min_count)
+    """``lang``, ``w1`` to ``w5`` and ``n``: how often each padded window occurs in some run of texts.
+
+    A window that opens with a rare word is all padding: it counts for its language only.
+    """
+    words = _frequent(docs, lambda text: text.hashes, min_count)
+
+    def pairs_of_frequent_words(text: _Text) -> np.ndarray:
+        known = passes(words, text.hashes)
+        return text.pairs()[text.joined & known & np.append(known[1:], False)]
+
+    pairs = _frequent(docs, pairs_of_frequent_words, min_count)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 text = _Text(part)
-                yield _counted_windows(text, text.joined & _passes(frequent.value, text.pairs()))
+                counted = _counted_windows(text, passes(words, text.hashes), text.joined & passes(pairs, text.pairs()))
+                for at in range(0, counted.num_rows, ROWS_A_BATCH):
+                    yield counted.slice(at, ROWS_A_BATCH)
 
     return docs.mapInArrow(windows, ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"]))
 
 
-def _counted_windows(text: _Text, goes_on: np.ndarray) -> pa.RecordBatch:
-    n = len(goes_on)
-    keys, sizes, open_ = text.hashes.copy(), np.ones(n, dtype=np.int64), np.ones(n, dtype=bool)
+def _counted_windows(text: _Text, opens: np.ndarray, goes_on: np.ndarray) -> pa.RecordBatch:
+    """Count the windows of a batch; they open at words of ``opens`` and reach past those of ``goes_on``."""
+    n = len(opens)
+    keys, sizes, open_ = np.where(opens, text.hashes, text.lang.astype(np.uint64)), opens.astype(np.int64), opens.copy()
     for k in range(1, LONGEST):
         open_[n - k:] = False
         open_[:n - k] &= goes_on[k - 1:n - 1]

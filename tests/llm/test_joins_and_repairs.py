@@ -60,14 +60,12 @@ def test_join_finds_every_link(spark, edited_texts):
     assert jaccard_join.join_similar(docs.limit(0)).count() == 0
 
 
-def test_join_compares_across_the_parts_of_a_large_tile(spark, edited_texts):
-    """With room for a few sets only, a tile is split and the result stays the same."""
+def test_join_compares_across_the_parts_of_large_lists(spark, edited_texts):
+    """With room for a few sets only, lists are split and the result stays the same."""
     rows = [r for r in edited_texts if r[0] is not None and shingle_set(r[1])]
-    nodes = spark.createDataFrame([(r[0], len(shingle_set(r[1])), (r[0], r[0])) for r in rows],
-                                  "node long, size long, example struct<doc_id: long, text_key: long>")
-    texts = spark.createDataFrame([(r[0], r[0], r[1]) for r in rows], "doc_id long, text_key long, text string").distinct()
-    everyone = nodes.selectExpr("0L as head", "node").distinct()
-    links = jaccard_join._links(everyone, nodes.distinct(), texts, tile_shingles=300)
+    everyone = spark.createDataFrame([(7, r[0], len(shingle_set(r[1]))) for r in rows], "list long, node long, size long").distinct()
+    texts = spark.createDataFrame([(r[0], r[1]) for r in rows], "node long, text string").distinct()
+    links = jaccard_join._links_in_lists(everyone, texts, jaccard_join._real_links, 300)
     roots = {r.node: r.root for r in jaccard_join.connected_components(links).collect()}
     expected = {i: c for i, _, c in expected_components(rows)}
     assert {i: roots.get(i, i) for i in expected} == expected
@@ -77,9 +75,11 @@ def test_bit_maps_never_rule_out_a_link():
     pick = np.random.default_rng(1)
     sets = [np.unique(pick.integers(0, 2**63, n, dtype=np.uint64)) for n in (1, 40, 50, 3000)]
     sets += [np.unique(np.append(s[len(s) // 10:], pick.integers(0, 2**63, 1, dtype=np.uint64))) for s in sets]
-    maps = jaccard_join.bit_maps(sets)
-    for a, x in zip(sets, maps):
-        for b, y in zip(sets, maps):
+    for a in sets:
+        for b in sets:
+            x, y = jaccard_join.bit_map(a)[1:], jaccard_join.bit_map(b)[1:]
+            while len(x) != len(y):
+                x, y = (jaccard_join.halved(m) if len(m) > min(len(x), len(y)) else m for m in (x, y))
             assert len(np.intersect1d(a, b)) <= (len(a) + len(b) - int(np.bitwise_count(x ^ y).sum())) // 2
 
 
