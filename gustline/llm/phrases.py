@@ -4,10 +4,10 @@ Counts come from the longest windows alone. Every word position of a text opens
 window of five words, padded where its piece of text ends; a ROLLUP over the window's
 columns then sums the windows that begin alike, which counts every shorter phrase too.
 
-A phrase is never more frequent than the pairs of words in it. So a first pass counts
-words, a second one pairs of frequent words, and windows end before a pair that is
-too rare. Both passes leave a screen of fixed size; what it lets pass needlessly
-makes a window longer, and changes no count.
+A phrase is never more frequent than the words, pairs and triples in it. So a first pass
+counts words and a second one runs of two and three frequent words, and windows end
+before a run that is too rare. Both passes leave a screen of fixed size; what it lets
+pass needlessly makes a window longer, and changes no count.
 """
 
 from __future__ import annotations
@@ -63,9 +63,14 @@ class _Text:
         last = self.words.first[1:] - 1
         self.joined[last[last >= 0]] = False
 
-    def pairs(self) -> np.ndarray:
-        """A hash for each word and the next."""
-        return mix(self.hashes * np.uint64(3) + np.append(self.hashes[1:], np.uint64(0)))
+    def runs(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """For each word a hash of it and those after it, ``size`` in all, and whether they are in one piece."""
+        hashes, whole = self.hashes.copy(), np.ones(len(self.hashes), dtype=bool)
+        for k in range(1, size):
+            whole[len(whole) - k:] = False
+            whole[:len(whole) - k] &= self.joined[k - 1:len(whole) - 1]
+            hashes[:len(whole) - k] = mix(hashes[:len(whole) - k] * np.uint64(3) + self.hashes[k:])
+        return hashes, whole
 
 
 def _frequent(docs: DataFrame, listed, min_count: int) -> Broadcast:
@@ -81,50 +86,57 @@ def _frequent(docs: DataFrame, listed, min_count: int) -> Broadcast:
 
 
 def longest_windows(docs: DataFrame, min_count: int) -> DataFrame:
-    """``lang``, ``w1`` to ``w5`` and ``n``: how often each padded window occurs in some run of texts.
+    """``lang`` and ``w1`` to ``w5``: the padded window of every word.
 
     A window that opens with a rare word is all padding: it counts for its language only.
     """
     words = _frequent(docs, lambda text: text.hashes, min_count)
 
-    def pairs_of_frequent_words(text: _Text) -> np.ndarray:
-        known = passes(words, text.hashes)
-        return text.pairs()[text.joined & known & np.append(known[1:], False)]
+    def runs_of_frequent_words(text: _Text) -> np.ndarray:
+        known, found = passes(words, text.hashes), []
+        for size in (2, 3):
+            hashes, whole = text.runs(size)
+            for k in range(size):
+                whole[:len(known) - k] &= known[k:]
+            found.append(hashes[whole])
+        return np.concatenate(found)
 
-    pairs = _frequent(docs, pairs_of_frequent_words, min_count)
+    runs = _frequent(docs, runs_of_frequent_words, min_count)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
                 text = _Text(part)
-                counted = _counted_windows(text, passes(words, text.hashes), text.joined & passes(pairs, text.pairs()))
-                for at in range(0, counted.num_rows, ROWS_A_BATCH):
-                    yield counted.slice(at, ROWS_A_BATCH)
+                yield from _spelled_windows(text, _window_sizes(text, words, runs))
 
-    return docs.mapInArrow(windows, ", ".join(["lang string", *(f"{w} string" for w in WORDS), "n long"]))
+    return docs.mapInArrow(windows, ", ".join(["lang string", *(f"{w} string" for w in WORDS)]))
 
 
-def _counted_windows(text: _Text, opens: np.ndarray, goes_on: np.ndarray) -> pa.RecordBatch:
-    """Count the windows of a batch; they open at words of ``opens`` and reach past those of ``goes_on``."""
-    n = len(opens)
-    keys, sizes, open_ = np.where(opens, text.hashes, text.lang.astype(np.uint64)), opens.astype(np.int64), opens.copy()
+def _window_sizes(text: _Text, words: Broadcast, runs: Broadcast) -> np.ndarray:
+    """How many words the window of each word holds before its padding."""
+    n = len(text.hashes)
+    going = passes(words, text.hashes)
+    sizes = going.astype(np.int64)
+    frequent = {size: whole & passes(runs, hashes) for size, (hashes, whole) in ((k, text.runs(k)) for k in (2, 3))}
     for k in range(1, LONGEST):
-        open_[n - k:] = False
-        open_[:n - k] &= goes_on[k - 1:n - 1]
-        at = np.flatnonzero(open_)
-        keys[at] = mix(keys[at] * np.uint64(3) + text.hashes[at + k])
-        sizes[at] += 1
-    _, example, counts = np.unique(keys, return_index=True, return_counts=True)
-    hashes, spelled_at, number = np.unique(text.words.hashes, return_index=True, return_inverse=True)
-    data, spans = text.words.data.tobytes(), zip(text.words.starts[spelled_at].tolist(), text.words.ends[spelled_at].tolist())
+        # The last two or three words of the longer window must be frequent together.
+        run = frequent[min(k + 1, 3)]
+        back = max(k - 2, 0)
+        going[n - back:] = False
+        going[:n - back] &= run[back:]
+        sizes += going
+    return sizes
+
+
+def _spelled_windows(text: _Text, sizes: np.ndarray) -> Iterator[pa.RecordBatch]:
+    _, example, number = np.unique(text.words.hashes, return_index=True, return_inverse=True)
+    data, spans = text.words.data.tobytes(), zip(text.words.starts[example].tolist(), text.words.ends[example].tolist())
     spelled = pa.array([data[a:b] for a, b in spans], pa.binary()).cast(pa.string())
-    columns = []
-    for k in range(LONGEST):
-        inside = sizes[example] > k
-        at = np.where(inside, example + k, 0)
-        columns.append(spelled.take(pa.array(number[at], mask=~inside)))
-    return pa.RecordBatch.from_arrays([text.langs.take(pa.array(text.lang[example])), *columns, pa.array(counts, pa.int64())],
-                                      names=["lang", *WORDS, "n"])
+    number = np.append(number, np.zeros(LONGEST, dtype=number.dtype))
+    for at in range(0, len(sizes), ROWS_A_BATCH):
+        part = sizes[at:at + ROWS_A_BATCH]
+        columns = [spelled.take(pa.array(number[at + k:at + k + len(part)], mask=part <= k)) for k in range(LONGEST)]
+        yield pa.RecordBatch.from_arrays([text.langs.take(pa.array(text.lang[at:at + ROWS_A_BATCH])), *columns], names=["lang", *WORDS])
 
 
 def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
@@ -134,7 +146,8 @@ def count_phrases(docs: DataFrame, min_count: int = MIN_COUNT) -> DataFrame:
     """
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit(NO_LANGUAGE)).alias("lang"),
                         F.col("text").cast("string").alias("text"))
-    sums = longest_windows(texts, min_count).rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
+    windows = longest_windows(texts, min_count).groupBy("lang", *WORDS).agg(F.count("*").alias("n"))
+    sums = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("level"))
     size = F.lit(LONGEST) - F.bit_count("level")
     last = F.element_at(F.array(F.lit(""), *WORDS), size + 1)
     return (sums.where(F.col("level") < 2 ** LONGEST).withColumn("size", size)
