@@ -14,6 +14,7 @@ from gustline.functions.codec import DEFAULT_THRESHOLD, alert_flag, alerts_on
 from gustline.operators.batches import ARRIVAL_ORDER, with_arrival_batch
 from gustline.operators.cells import to_cells
 from gustline.operators.latest import latest_alert, latest_record
+from gustline.operators.ordered import running_total, runs_above
 from gustline.operators.readings import (
     decode_messages,
     flag_threshold,
@@ -219,3 +220,33 @@ def station_daily_gusts(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -
 def run_station_daily_gusts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per station and local day: readings, highest wind and flagged count."""
     return station_daily_gusts(readings(_topic(spark, data_dir)))
+
+
+def wind_spells(rows: DataFrame, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """Each station's spells of high wind: ``station, started, ended, n_readings, max_wind``.
+
+    A spell is a longest run of readings above the threshold, by local time; a gap in time does not end it. A redelivered
+    reading counts once, as last delivered. Records without a station, a number or a time in the producer's form do not count.
+    """
+    counting = rows.where(F.col("station").isNotNull() & F.col("wind_mph").isNotNull() & ~F.isnan("wind_mph")
+                          & F.col("localtime").rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"))
+    last = counting.groupBy("station", "localtime").agg(
+        F.max(F.struct(*[F.col(c) for c in ARRIVAL_ORDER], F.col("wind_mph"))).getField("wind_mph").alias("wind_mph"))
+    return runs_above(last, "station", "localtime", "wind_mph", threshold).toDF("station", "started", "ended", "n_readings", "max_wind")
+
+
+def run_wind_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's spells of wind above the threshold."""
+    return wind_spells(readings(_topic(spark, data_dir)))
+
+
+def threshold_backtest(rows: DataFrame) -> DataFrame:
+    """How many batches would have alerted at each wind speed that was some batch's newest reading."""
+    newest = latest_record(rows, by=("batch_id",), keep=["wind_mph"])
+    speeds = newest.where(F.col("wind_mph").isNotNull() & ~F.isnan("wind_mph")).groupBy("wind_mph").agg(F.count("*").alias("n"))
+    return running_total(speeds, F.desc("wind_mph"), "n", "n_alerts").select(F.col("wind_mph").alias("threshold"), "n_alerts")
+
+
+def run_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of notices at every possible threshold."""
+    return threshold_backtest(readings(_topic(spark, data_dir)))

@@ -209,7 +209,7 @@ def stream_ingest(spark: SparkSession, replies_dir: str, topic: Topic, log_path:
     def log(messages: DataFrame, batch_id: int) -> None:
         messages.withColumn("ingest_batch", F.lit(int(batch_id))).write.mode("append").parquet(log_path)
 
-    query = start(replies.transform(reply_messages), fan_out(publish, log), checkpoint, trigger, available_now)
+    query = start(replies.transform(reply_messages).drop("position"), fan_out(publish, log), checkpoint, trigger, available_now)
     return run_to_end(query) if available_now else query
 
 

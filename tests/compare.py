@@ -9,7 +9,7 @@ from datetime import datetime, timezone
 import duckdb
 import pandas as pd
 
-TABLES = ("locations", "api_responses", "topic_messages", "wind_history", "wind_cells", "alert_outbox")
+TABLES = ("locations", "api_responses", "poll_calls", "topic_messages", "wind_history", "wind_cells", "alert_outbox")
 
 
 def duckdb_result(sql: str, data_dir: str) -> pd.DataFrame:

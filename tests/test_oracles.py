@@ -3,7 +3,7 @@
 import pytest
 
 from compare import diff
-from gustline.plans import cells, history, messages, outbox, replies
+from gustline.plans import cells, history, messages, outbox, polls, replies
 from gustline.plans import sql as plan_sql
 
 PLANS = [
@@ -44,6 +44,10 @@ PLANS = [
     (messages.run_station_current, "newest_per_station"),
     (cells.run_keyed_upsert, "cells_after_upsert"),
     (messages.run_station_daily_gusts, "daily_station_wind"),
+    (messages.run_wind_spells, "station_spells"),
+    (messages.run_threshold_backtest, "alerts_by_threshold"),
+    (replies.run_location_health, "location_failures"),
+    (polls.run_wind_watch, "judged_polls"),
 ]
 
 
