@@ -13,17 +13,22 @@ def existing_keys(history: DataFrame, keys=("localtime",)) -> DataFrame:
     return history.select(*keys).distinct()
 
 
-def new_records(batch: DataFrame, history: DataFrame, keys=("localtime",)) -> DataFrame:
+def new_records(batch: DataFrame, history: DataFrame, keys=("localtime",), open_batch: str | None = None) -> DataFrame:
     """Batch rows whose key the history does not hold, in the batch's column order.
 
     An equality anti join: a null key matches nothing, so null-key rows always
     survive, beside the join, and a null in history excludes nothing. Duplicates inside the
     batch are all kept. The planner broadcasts the key side only when it is
     measured small; otherwise both sides shuffle on the key.
+
+    ``open_batch`` is a history column with the batch of rows whose batch is still
+    arriving; such a row does not exclude later ones of the same ``batch_id``.
     """
-    stored = history.select(*keys).where(~_any_null(keys))
+    stored = history.where(~_any_null(keys)).select(*keys, *([open_batch] if open_batch else []))
     keyed = batch.where(~_any_null(keys))
     cond = [keyed[k] == stored[k] for k in keys]
+    if open_batch:
+        cond.append(~stored[open_batch].eqNullSafe(keyed["batch_id"]))
     return keyed.join(stored, cond, "left_anti").select(*batch.columns).union(batch.where(_any_null(keys)))
 
 

@@ -65,13 +65,14 @@ def run_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_history(decoded, table).select(*HISTORY_COLUMNS)
 
 
-def history_appends(rows: DataFrame, history: DataFrame, keys=("localtime",)) -> DataFrame:
+def history_appends(rows: DataFrame, history: DataFrame, keys=("localtime",), open_batch: str | None = None) -> DataFrame:
     """The rows a batch-by-batch history run appends, in closed form.
 
     ``rows`` carry ``batch_id``. A row is kept when a key part is null, or its
-    key is not in ``history`` and its batch is the first holding that key.
+    key is not in ``history`` and its batch is the first holding that key
+    (``open_batch`` as in ``new_records``).
     """
-    return first_batch_rows(new_records(rows, history, keys), keys)
+    return first_batch_rows(new_records(rows, history, keys, open_batch), keys)
 
 
 def history_after_run(rows: DataFrame, history: DataFrame, keys=("localtime",),

@@ -42,6 +42,9 @@ TOPIC_RECORD = _struct(
 # The history store: positional, first batch wins per key.
 HISTORY = _struct(("wind_mph", _D), ("localtime", _S), ("is_alert", _I))
 
+# Where a history row comes from: its batch, and the write that added it (null for rows from elsewhere).
+HISTORY_ORIGIN = _struct(("batch_id", _L), ("written_by", _S))
+
 # A versioned cell of the keyed store; the newest (batch_id, seq) wins.
 CELL = _struct(
     ("row_key", _S), ("family", _S), ("qualifier", _S), ("value", _S),

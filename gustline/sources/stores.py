@@ -1,6 +1,7 @@
 """The stores the alerting jobs write: history, keyed cells and the alert outbox.
 
-All three are catalog tables over Parquet. History is appended by position.
+All three are catalog tables over Parquet. History is appended by position. It is
+partitioned by the write that added the rows, so a repeated write replaces its own rows.
 The keyed store keeps versioned cells and is resolved on read, which makes an
 upsert a plain append and a retried batch harmless. The outbox is appended
 only with alert ids it does not hold yet.
@@ -10,8 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from gustline.schemas import ALERT, CELL, HISTORY
+from gustline.schemas import ALERT, CELL, HISTORY, HISTORY_ORIGIN
 
 ALERT_ID = ("run_name", "batch_id", "station")
 
@@ -21,17 +23,18 @@ def _ddl(schema) -> str:
 
 
 def create_table(spark: SparkSession, table: str, path: str, schema,
-                 initial: DataFrame | None = None) -> str:
+                 initial: DataFrame | None = None, partition: str | None = None) -> str:
     """Create a Parquet table at ``path`` and optionally load its first rows."""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet LOCATION '{path}'")
+    layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({partition})" if partition else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({_ddl(schema)}) USING parquet {layout} LOCATION '{path}'")
     if initial is not None:
-        initial.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).write.insertInto(table)
+        append_by_position(initial, table)
     return table
 
 
 def create_history_table(spark, table, path, initial=None, schema=HISTORY):
-    """Create a history table (positional wind_mph, localtime, is_alert)."""
-    return create_table(spark, table, path, schema, initial)
+    """Create a history table: wind_mph, localtime, is_alert, then each row's batch and the write that added it."""
+    return create_table(spark, table, path, T.StructType([*schema.fields, *HISTORY_ORIGIN.fields]), initial, "written_by")
 
 
 def create_cell_table(spark, table, path, initial=None):
@@ -54,10 +57,21 @@ def append_by_position(df: DataFrame, table: str) -> None:
     """Append to an existing table, matching columns by position.
 
     The rows are first put in the target's column order by name, so a join
-    that moved a key column cannot shift values into the wrong column.
+    that moved a key column cannot shift values into the wrong column. Columns
+    that the rows lack are null.
     """
-    target = df.sparkSession.table(table).columns
-    df.select(*target).write.insertInto(table)
+    _in_table_order(df, table).write.insertInto(table)
+
+
+def _in_table_order(df: DataFrame, table: str) -> DataFrame:
+    return df.select(*[(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                       for f in df.sparkSession.table(table).schema.fields])
+
+
+def write_history(df: DataFrame, table: str, written_by: str) -> None:
+    """Append rows to a history table as the write ``written_by``; a repeated write replaces what it left before."""
+    rows = _in_table_order(df.withColumn("written_by", F.lit(written_by)), table)
+    rows.write.mode("overwrite").insertInto(table, overwrite=True)
 
 
 def append_new_alerts(notices: DataFrame, table: str, run_name: str | None = None,
@@ -103,7 +117,19 @@ def rewrite_table(spark: SparkSession, table: str, new_location: str, transform=
 def compact_history(spark: SparkSession, table: str, new_location: str) -> DataFrame:
     """Rewrite a history table into few large files sorted by key; every row is kept.
 
-    A long-running history job appends small files every micro-batch; this
-    maintenance job restores tight per-file key ranges for the per-batch reads.
+    A long-running history job adds a small partition every micro-batch; this
+    maintenance job, run while the history job is stopped, restores tight per-file
+    key ranges for the per-batch reads. Only each run's last write keeps its
+    name, since that one may be repeated when the run starts again.
     """
-    return rewrite_table(spark, table, new_location, sort_by="localtime")
+    rows = read_store(spark, table)
+    run = F.substring_index("written_by", "-", 1)
+    last = rows.select("written_by").distinct().groupBy(run.alias("run")).agg(F.max("written_by").alias("last")).select("last")
+    kept = rows.join(F.broadcast(last), F.col("written_by") == F.col("last"), "left").withColumn("written_by", F.col("last")).drop("last")
+    schema = rows.schema
+    kept.repartitionByRange("localtime").sortWithinPartitions("localtime").write.partitionBy("written_by").parquet(new_location)
+    # The table's files stay: it was created over a location of its own.
+    spark.sql(f"DROP TABLE {table}")
+    create_table(spark, table, new_location, schema, partition="written_by")
+    spark.catalog.recoverPartitions(table)
+    return read_store(spark, table)

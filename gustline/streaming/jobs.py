@@ -8,6 +8,8 @@ up, and returns the resulting store as a DataFrame.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,7 +24,7 @@ from gustline.sources.stores import read_store
 from gustline.sources.tables import read_table, stream_path
 from gustline.sources.topic import Topic
 from gustline.sources.workspace import Workspace
-from gustline.streaming.alerting import AlertRule, HistoryJob, KeyedJob, SlotCarry
+from gustline.streaming.alerting import AlertRule, HistoryJob, KeyedJob, SlotNotices, slot_tests
 from gustline.streaming.runner import DEFAULT_TRIGGER, fan_out, run_to_end, start
 
 # Parameters the jobs use unless told otherwise.
@@ -37,58 +39,61 @@ def dump_topic(spark: SparkSession, data_dir: str) -> Topic:
     return Topic(location=stream_path(spark, data_dir, "topic_messages"))
 
 
-def stream_history(spark: SparkSession, topic: Topic, history_table: str, outbox_table: str,
+def stream_history(spark: SparkSession, topic: Topic, history_table: str, outbox_table: str | None,
                    checkpoint: str, run_name: str = DEFAULT_RUN, recipient: str = DEFAULT_RECIPIENT,
                    keys=("localtime",), by=(), batch_by: str = "arrival",
                    max_records_per_trigger: int | None = None, max_files_per_trigger: int | None = None,
-                   available_now: bool = True, trigger: str = DEFAULT_TRIGGER, after_alert=None,
-                   threshold: float = DEFAULT_THRESHOLD, slots_may_split: bool = True):
+                   available_now: bool = True, trigger: str = DEFAULT_TRIGGER, after_alert=None, after_store=None,
+                   threshold: float = DEFAULT_THRESHOLD):
     """Start the history job; with ``available_now`` it runs to the end of the topic.
 
-    ``slots_may_split`` holds back each micro-batch's newest arrival slot so
-    that a slot straddling micro-batches is still processed whole; pass False
-    only when every micro-batch is known to hold whole slots (a files topic
-    landed slot by slot), which saves the hold-back's extra writes.
+    Every micro-batch's slots are tested for alerts, so it must hold whole slots. For a feed
+    that may cut a slot, leave out the outbox here and run ``stream_slot_alerts`` beside the job.
     """
-    job = HistoryJob(history_table, AlertRule(outbox_table, run_name, recipient, threshold=threshold, by=by),
-                     keys=keys, batch_by=batch_by, threshold=threshold, after_alert=after_alert,
-                     carry=slot_carry(checkpoint, batch_by, slots_may_split))
+    rule = outbox_table and AlertRule(outbox_table, run_name, recipient, threshold=threshold, by=by)
+    job = HistoryJob(history_table, run_id(checkpoint), rule, keys=keys, batch_by=batch_by, threshold=threshold,
+                     after_alert=after_alert, after_store=after_store)
     stream = topic.read_stream(spark, "earliest", max_records_per_trigger, max_files_per_trigger)
-    return _run(spark, start(stream, job, checkpoint, trigger, available_now), job, available_now)
+    return _run(start(stream, job, checkpoint, trigger, available_now), available_now)
 
 
-def stream_keyed(spark: SparkSession, topic: Topic, cell_table: str, outbox_table: str,
+def stream_keyed(spark: SparkSession, topic: Topic, cell_table: str, outbox_table: str | None,
                  checkpoint: str, run_name: str = DEFAULT_RUN, recipient: str = DEFAULT_RECIPIENT,
                  batch_by: str = "arrival", max_records_per_trigger: int | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 trigger: str = DEFAULT_TRIGGER, after_alert=None, threshold: float = DEFAULT_THRESHOLD,
-                 slots_may_split: bool = True):
+                 trigger: str = DEFAULT_TRIGGER, after_alert=None, threshold: float = DEFAULT_THRESHOLD):
     """Start the keyed job; with ``available_now`` it runs to the end of the topic (see ``stream_history``)."""
-    job = KeyedJob(cell_table, AlertRule(outbox_table, run_name, recipient, threshold=threshold),
-                   batch_by=batch_by, threshold=threshold, after_alert=after_alert,
-                   carry=slot_carry(checkpoint, batch_by, slots_may_split))
+    rule = outbox_table and AlertRule(outbox_table, run_name, recipient, threshold=threshold)
+    job = KeyedJob(cell_table, rule, batch_by=batch_by, threshold=threshold, after_alert=after_alert)
     stream = topic.read_stream(spark, "earliest", max_records_per_trigger, max_files_per_trigger)
-    return _run(spark, start(stream, job, checkpoint, trigger, available_now), job, available_now)
+    return _run(start(stream, job, checkpoint, trigger, available_now), available_now)
 
 
-def slot_carry(checkpoint: str, batch_by: str, slots_may_split: bool = True):
-    """Arrival-slot jobs hold their newest slot beside the checkpoint; a new checkpoint starts clean."""
-    if batch_by != "arrival" or not slots_may_split:
-        return None
-    return SlotCarry(checkpoint.rstrip("/") + "-slots")
+def stream_slot_alerts(spark: SparkSession, topic: Topic, outbox_table: str, checkpoint: str, clock: DataFrame | None = None,
+                       log_path: str | None = None, run_name: str = DEFAULT_RUN, recipient: str = DEFAULT_RECIPIENT, by=(),
+                       max_files_per_trigger: int | None = None, available_now: bool = True, trigger: str = DEFAULT_TRIGGER,
+                       threshold: float = DEFAULT_THRESHOLD, lateness: str = "0 seconds"):
+    """Give notice of each arrival slot that alerts, as soon as the feed's clock has passed it.
 
+    ``clock`` is ``wall_clock(spark)`` on a live feed; without one, a slot waits for the next record.
+    """
+    slots = slot_tests(topic.read_stream(spark, "earliest", None, max_files_per_trigger), clock, threshold, by, lateness)
+    notices = SlotNotices(AlertRule(outbox_table, run_name, recipient, threshold=threshold, by=by), log_path)
+    return _run(start(slots, notices, checkpoint, trigger, available_now), available_now)
 
-def _run(spark, query, job, available_now: bool):
-    """A bounded run waits for the end of the input, then processes the slot still held back.
 
-    A live query is returned running; its newest slot is processed by the
-    next micro-batch (one trigger later) or when it restarts.
-    """
-    if not available_now:
-        return query
-    run_to_end(query)
-    job.flush(spark)
-    return query
+def wall_clock(spark: SparkSession) -> DataFrame:
+    """Ticks of the real time, one a second."""
+    return spark.readStream.format("rate").option("rowsPerSecond", "1").load().select(F.col("timestamp").alias("arrived_at"))
+
+
+def run_id(checkpoint: str) -> str:
+    """A name for the run that ``checkpoint`` belongs to."""
+    return hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:16]
+
+
+def _run(query, available_now: bool):
+    return run_to_end(query) if available_now else query
 
 
 def history_columns(spark, table, columns=("wind_mph", "localtime", "is_alert")) -> DataFrame:
@@ -101,7 +106,7 @@ def run_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "history-job")
     history = ws.history(read_table(spark, data_dir, "wind_history"))
     outbox = ws.outbox()
-    stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
+    stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"))
     return history_columns(spark, history)
 
 
@@ -110,7 +115,7 @@ def run_alert_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "alert-outbox")
     history = ws.history(read_table(spark, data_dir, "wind_history"))
     outbox = ws.outbox()
-    stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"), slots_may_split=False)
+    stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"))
     return read_store(spark, outbox).select("run_name", "batch_id", "localtime", "wind_mph",
                                             "recipient", "subject", "body")
 
@@ -121,7 +126,7 @@ def run_history_job_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     history = ws.history(schema=STATION_HISTORY)
     outbox = ws.outbox()
     stream_history(spark, dump_topic(spark, data_dir), history, outbox, ws.path("checkpoint"),
-                   keys=("station", "localtime"), by=("station",), slots_may_split=False)
+                   keys=("station", "localtime"), by=("station",))
     return history_columns(spark, history, ("station", "wind_mph", "localtime", "is_alert"))
 
 
@@ -153,7 +158,7 @@ def run_keyed_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = Workspace(spark, "keyed-job")
     cells = ws.cells()
     outbox = ws.outbox()
-    stream_keyed(spark, dump_topic(spark, data_dir), cells, outbox, ws.path("checkpoint"), slots_may_split=False)
+    stream_keyed(spark, dump_topic(spark, data_dir), cells, outbox, ws.path("checkpoint"))
     return current_cells(read_store(spark, cells))
 
 
@@ -223,12 +228,12 @@ def run_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ingest run over every recorded reply: publish the readings, return them."""
+    """Ingest every recorded reply, poll by poll: publish the readings, return them."""
     from gustline.plans.replies import ingest
 
     ws = Workspace(spark, "ingest-job")
     topic = Topic(location=ws.path("topic"))
-    published = ingest(read_table(spark, data_dir, "api_responses"), topic)
+    published = ingest(read_table(spark, data_dir, "api_responses"), topic, polls=read_table(spark, data_dir, "poll_calls"))
     return published
 
 

@@ -11,7 +11,7 @@ from gustline.operators.cells import current_cells
 from gustline.schemas import HISTORY
 from gustline.sources.stores import create_cell_table, create_history_table, create_outbox_table, read_store
 from gustline.sources.topic import Topic
-from gustline.streaming.jobs import roundtrip, stream_flags, stream_history, stream_keyed
+from gustline.streaming.jobs import roundtrip, stream_flags, stream_history, stream_keyed, stream_slot_alerts
 
 NaN = float("nan")
 T0 = datetime(2026, 6, 1, 12, 0, tzinfo=timezone.utc)
@@ -112,9 +112,8 @@ def test_failed_batch_reruns_without_second_notice(spark, scratch):
     stores = Stores(spark, scratch, "retry")
     fired = []
 
-    # Each micro-batch holds back its newest slot, so micro-batch 2 handles slot 1 (the t3 alert).
     def fail_once(batch_id):
-        if batch_id == 2 and not fired:
+        if batch_id == 1 and not fired:
             fired.append(batch_id)
             raise RuntimeError("made-up failure between the outbox and the history append")
 
@@ -127,6 +126,23 @@ def test_failed_batch_reruns_without_second_notice(spark, scratch):
     assert stores.history_rows() == EXPECTED_HISTORY
 
 
+def test_batch_that_fails_after_its_append_stores_nothing_twice(spark, scratch):
+    """Micro-batch 4 holds a reading without a key, which no key check would catch the second time."""
+    topic = Topic(location=f"{scratch}/topic")
+    land(spark, topic, BATCHES)
+    stores = Stores(spark, scratch, "rerun")
+
+    def fail(batch_id):
+        if batch_id == 4:
+            raise RuntimeError("made-up failure between the history append and the commit")
+
+    with pytest.raises(Exception):
+        stream_history(spark, topic, stores.history, stores.outbox, f"{scratch}/ck", max_files_per_trigger=1, after_store=fail)
+    assert ("", None) in stores.history_rows()
+    stream_history(spark, topic, stores.history, stores.outbox, f"{scratch}/ck", max_files_per_trigger=1)
+    assert stores.history_rows() == EXPECTED_HISTORY
+
+
 def test_replay_with_new_checkpoint_stores_only_null_keys_again(spark, scratch):
     topic = Topic(location=f"{scratch}/topic")
     land(spark, topic, BATCHES)
@@ -201,24 +217,34 @@ def test_odd_keys_have_a_range_of_their_own(spark, scratch):
     assert got == [1.0, 3.0]
 
 
-def test_slots_split_over_micro_batches_are_processed_whole(spark, scratch):
-    """One record per file: every slot straddles micro-batches, yet results equal whole-slot ones."""
-    topic = Topic(location=f"{scratch}/topic")
-    offset = 0
-    for b, rows in enumerate(BATCHES):
+def test_slots_that_land_in_pieces(spark, scratch):
+    """One record per file and micro-batch: stores and alerts equal those of whole slots, the last slot needs only the clock."""
+    topic, ticks = Topic(location=f"{scratch}/topic"), f"{scratch}/ticks"
+    high_last = [*BATCHES, [("t7", 3.0), ("t8", 11.0)]]
+    for b, rows in enumerate(high_last):
         for i, (lt, w) in enumerate(rows):
-            offset += 1
             topic.append_records(spark.createDataFrame(
-                [(0, offset, T0 + timedelta(seconds=5 * b, milliseconds=i), bytearray(b"W1"),
+                [(0, 10 * b + i, T0 + timedelta(seconds=5 * b, milliseconds=i), bytearray(b"W1"),
                   bytearray(message(lt, w).encode()))],
                 "partition int, offset long, arrived_at timestamp, key binary, value binary").coalesce(1))
     stores = Stores(spark, scratch, "split")
-    run_both(spark, topic, stores, f"{scratch}/ck")
-    assert stores.history_rows() == EXPECTED_HISTORY
-    outbox = read_store(spark, stores.outbox)
-    assert sorted((r["localtime"], r["wind_mph"]) for r in outbox.where("run_name = 'wind-alerts'").collect()) == EXPECTED_ALERTS
-    assert outbox.count() == 4
-    assert stores.keyed() == EXPECTED_KEYED
+    tick = spark.createDataFrame([(T0 + timedelta(seconds=5 * len(high_last)),)], "arrived_at timestamp")
+    tick.limit(0).write.parquet(ticks)
+
+    def alerts():
+        clock = spark.readStream.schema(tick.schema).parquet(ticks)
+        stream_slot_alerts(spark, topic, stores.outbox, f"{scratch}/ck-a", clock, f"{scratch}/tests", max_files_per_trigger=1)
+        return stores.alerts()
+
+    stream_history(spark, topic, stores.history, None, f"{scratch}/ck-h", max_files_per_trigger=1)
+    stream_keyed(spark, topic, stores.cells, None, f"{scratch}/ck-k", max_files_per_trigger=1)
+    assert stores.history_rows() == sorted([*EXPECTED_HISTORY, ("t7", 3.0), ("t8", 11.0)])
+    assert stores.keyed() == {**EXPECTED_KEYED, "t7": "3.0", "t8": "11.0"}
+    assert alerts() == EXPECTED_ALERTS
+    tick.write.mode("append").parquet(ticks)
+    assert alerts() == [*EXPECTED_ALERTS, ("t8", 11.0)]
+    assert alerts() == [*EXPECTED_ALERTS, ("t8", 11.0)]
+    assert spark.read.parquet(f"{scratch}/tests").count() == len(high_last)
 
 
 def test_jobs_read_tables_stored_as_folders(spark, data_root, scratch):
