@@ -60,7 +60,8 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     for at in range(0, len(hashes), 4096):
         part = hashes[at:at + 4096]
         np.minimum(least, (part[None, :] * _FACTORS[:, None] + _SHIFTS[:, None]).min(axis=1), out=least)
-    return (least >> np.uint64(32)).astype(np.uint32).view(np.int32)
+    # A minimum is small, so its high bits are mostly zero; the low ones tell minima apart.
+    return least.astype(np.uint32).view(np.int32)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

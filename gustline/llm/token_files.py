@@ -14,7 +14,9 @@ repeated attempt writes a file of its own, so a lost executor leaves no half-wri
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -38,11 +40,17 @@ SEQUENCE_TOKENS = 2048
 #: Every batch of a file has as many sequences, except the last.
 BATCH_SEQUENCES = 256
 #: Encoded words that a Python worker remembers, and the longest one it keeps.
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 500_000
 REMEMBERED_BYTES = 40
 #: Unseen words that one call of the tokenizer encodes.
 CALL_WORDS = 256
 
+#: Tasks that read token files back; each takes a file or more.
+MOST_READERS = 10_000
+
+_LETTER_AND_MARK = re.compile(r"[A-Za-z][.,;:!?]")
+_LAST_MARKS = re.compile(rb"(?<=[A-Za-z])([.,;:!?]+)(?=[\x09-\x0D ]|\Z)")
+
 _FILES = "part int, file string, n_documents long, n_tokens long"
 
 
@@ -56,7 +64,8 @@ class WordTokenizer:
     """The tokenizers library behind a memory of whole words.
 
     For tokenizers that drop white space and never join text across it, a text's
-    ids are those of its words in turn.
+    ids are those of its words in turn. Where the tokenizer makes no difference between
+    ``The``, ``the`` and the start of ``the.``, neither does the memory.
     """
 
     def __init__(self, spec: str):
@@ -67,11 +76,27 @@ class WordTokenizer:
         # Added tokens are cut out of a text before anything else, so one can part words that share a call.
         self.parting = next(((token.content, i) for i, token in self.tokenizer.get_added_tokens_decoder().items()
                              if not (token.normalized or token.single_word or token.lstrip or token.rstrip)), None)
+        normalizer = json.loads(spec)["normalizer"] or {}
+        self.folds = any(n["type"] == "Lowercase" for n in [normalizer, *normalizer.get("normalizers", [])])
+        # No token holds a letter and a mark after it, and a word ends alike before a mark and alone.
+        self.parts_marks = (not any(map(_LETTER_AND_MARK.search, self.tokenizer.get_vocab()))
+                            and self._ids("then.") == self._ids("then") + self._ids("."))
+        self.added = [token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[bytes, bytes] = {}
 
+    def _ids(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _words(self, text: str | None) -> list[bytes]:
+        data = (text or "").encode()
+        lower = data.lower() if self.folds else data
+        if any(token in lower for token in self.added):
+            return data.split()
+        return (_LAST_MARKS.sub(rb" \1", lower) if self.parts_marks else lower).split()
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian integers of ``id_type``."""
-        words = [(text or "").encode().split() for text in texts]
+        words = [self._words(text) for text in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self.known.clear()
         once = {}
@@ -226,7 +251,7 @@ def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def document_checksums(files: DataFrame) -> DataFrame:
     """Read token files back: each document's place in the whole stream, length, and checksum of its ids as 32-bit integers."""
-    return (files.select("file", "start").repartition("file")
+    return (files.select("file", "start").repartition(max(1, min(files.count(), MOST_READERS)))
             .mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long"))
 
 

@@ -180,5 +180,7 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(table_path(data_dir, "documents"))
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     labels = spark.read.parquet(table_path(data_dir, "labels")).where(~held_out).select("doc_id", "toxic")
-    scored = score_toxicity(docs, fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id")))
+    # The same join at every size, so that memory and disk follow the input.
+    labelled = docs.select("doc_id", "text").join(labels.hint("shuffle_hash"), "doc_id")
+    scored = score_toxicity(docs, fit_toxicity(labelled))
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", "predicted")

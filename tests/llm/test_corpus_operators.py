@@ -65,6 +65,25 @@ def test_near_duplicates(docs, rows):
     assert near_duplicates.find_near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_signatures_of_unrelated_sets_share_no_coordinate():
+    pick = np.random.default_rng(2)
+    signatures = np.array([near_duplicates.signature(pick.integers(0, 2**63, 300, dtype=np.uint64)) for _ in range(3000)])
+    repeated = sum(len(column) - len(np.unique(column)) for column in signatures.T)
+    assert repeated < 3
+
+
+def test_words_with_marks_and_capitals_keep_their_ids():
+    """Made-up words around the places where the tokenizer might join a mark with its neighbour."""
+    file = f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"
+    plain, ours = Tokenizer.from_file(file), token_files.WordTokenizer(open(file).read())
+    pick, parts = random.Random(4), ["The", "it's", "I'LL", "don", "'", "É", "\u0130", "e\u0301", "🙂", "3", ")", ".", ",", "...", "!?", " ", "\n", "\u00a0",
+                                     "<|endoftext|>", "<|ENDOFTEXT|>", "ΟΔΟΣ"]
+    texts = ["".join(pick.choice(parts) for _ in range(12)) for _ in range(3000)]
+    found = [np.frombuffer(ids, ours.id_type).tolist() for ids in ours.encode(texts)]
+    assert ours.folds and ours.parts_marks
+    assert found == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_large_lists_are_compared_across_their_parts(spark):
     """Chains of similar texts stay connected when a block holds only a few of them."""
     words = sentence(5, 60).split()
