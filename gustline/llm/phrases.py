@@ -5,9 +5,8 @@ window of five words, padded where its piece of text ends; a ROLLUP over the win
 columns then sums the windows that begin alike, which counts every shorter phrase too.
 
 A phrase is never more frequent than the words, pairs and triples in it. So a first pass
-counts words and a second one runs of two and three frequent words, and windows end
-before a run that is too rare. Both passes leave a screen of fixed size; what it lets
-pass needlessly makes a window longer, and changes no count.
+counts these by their hashes, and windows end before a run that is too rare. It leaves a
+screen of fixed size; what that lets pass needlessly makes a window longer, and changes no count.
 """
 
 from __future__ import annotations
@@ -22,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gustline.llm.lineage import saved
-from gustline.llm.screens import bit_of, passes, screen_of
+from gustline.llm.screens import SCREEN_BITS, passes, screen_of
 from gustline.llm.wordhash import hash_words, mix, text_slices
 from gustline.sources.tables import table_path
 
@@ -30,6 +29,8 @@ LONGEST = 5
 MIN_COUNT = 100
 TOP = 2000
 NO_LANGUAGE = "und"
+#: Text that a task holds as words at a time, and windows that it hands on together.
+SLICE_BYTES = 1 << 20
 ROWS_A_BATCH = 50_000
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
 
@@ -73,16 +74,26 @@ class _Text:
         return hashes, whole
 
 
-def _frequent(docs: DataFrame, listed, min_count: int) -> Broadcast:
-    """A screen for the hashes that ``listed`` gives at least ``min_count`` times over all texts."""
+def _short_runs(text: _Text) -> dict[int, tuple[np.ndarray, np.ndarray]]:
+    """For runs of one to three words, a 48-bit key for each word's run and whether it is in one piece."""
+    found = {}
+    for size in (1, 2, 3):
+        hashes, whole = text.runs(size)
+        found[size] = hashes >> np.uint64(16), whole
+    return found
+
+
+def _frequent_runs(docs: DataFrame, min_count: int) -> Broadcast:
+    """A screen for the runs of one to three words that occur at least ``min_count`` times."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
-                bits, counts = np.unique(bit_of(listed(_Text(part))), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(bits), pa.array(counts)], names=["bit", "n"])
+            for part in text_slices(batch, size=SLICE_BYTES):
+                for keys, whole in _short_runs(_Text(part)).values():
+                    keys, counts = np.unique(keys[whole], return_counts=True)
+                    yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], names=["run", "n"])
 
-    counted = docs.mapInArrow(count, "bit int, n long").groupBy("bit").agg(F.sum("n").alias("n"))
-    return screen_of(counted.where(F.col("n") >= min_count).select("bit"))
+    counted = docs.mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+    return screen_of(counted.where(F.col("n") >= min_count).select((F.col("run") % SCREEN_BITS).cast("int").alias("bit")))
 
 
 def longest_windows(docs: DataFrame, min_count: int) -> DataFrame:
@@ -90,34 +101,23 @@ def longest_windows(docs: DataFrame, min_count: int) -> DataFrame:
 
     A window that opens with a rare word is all padding: it counts for its language only.
     """
-    words = _frequent(docs, lambda text: text.hashes, min_count)
-
-    def runs_of_frequent_words(text: _Text) -> np.ndarray:
-        known, found = passes(words, text.hashes), []
-        for size in (2, 3):
-            hashes, whole = text.runs(size)
-            for k in range(size):
-                whole[:len(known) - k] &= known[k:]
-            found.append(hashes[whole])
-        return np.concatenate(found)
-
-    runs = _frequent(docs, runs_of_frequent_words, min_count)
+    frequent = _frequent_runs(docs, min_count)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch):
+            for part in text_slices(batch, size=SLICE_BYTES):
                 text = _Text(part)
-                yield from _spelled_windows(text, _window_sizes(text, words, runs))
+                yield from _spelled_windows(text, _window_sizes(text, frequent))
 
     return docs.mapInArrow(windows, ", ".join(["lang string", *(f"{w} string" for w in WORDS)]))
 
 
-def _window_sizes(text: _Text, words: Broadcast, runs: Broadcast) -> np.ndarray:
+def _window_sizes(text: _Text, screen: Broadcast) -> np.ndarray:
     """How many words the window of each word holds before its padding."""
     n = len(text.hashes)
-    going = passes(words, text.hashes)
+    frequent = {size: whole & passes(screen, keys) for size, (keys, whole) in _short_runs(text).items()}
+    going = frequent[1].copy()
     sizes = going.astype(np.int64)
-    frequent = {size: whole & passes(runs, hashes) for size, (hashes, whole) in ((k, text.runs(k)) for k in (2, 3))}
     for k in range(1, LONGEST):
         # The last two or three words of the longer window must be frequent together.
         run = frequent[min(k + 1, 3)]
