@@ -158,8 +158,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that hold no benchmark item, with all their columns."""
     row = F.xxhash64(F.col("doc_id"), F.col("text"))
-    leaked = find_leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("_row_key")).distinct()
-    return docs.withColumn("_row_key", row).join(leaked, "_row_key", "left_anti").select(*docs.columns)
+    leaked = find_leaks(docs.select(row.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("row_key")).distinct()
+    return docs.select(F.struct("*").alias("row"), row.alias("row_key")).join(leaked, "row_key", "left_anti").select("row.*")
 
 
 def run_benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -24,12 +24,15 @@ def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerpri
     """
     words = F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), r"[\x20\x09-\x0D]+"), "")
     hashes = F.transform(words, lambda w: F.xxhash64(w))
-    column = F.col(f"_{name}")
+    held = f"_{name}"
+    while held in docs.columns:
+        held = f"_{held}"
+    column = F.col(held)
     shingles = F.transform(F.slice(column, 1, F.greatest(F.size(column) - (SHINGLE_WORDS - 1), F.lit(0))), lambda h, i: F.xxhash64(
         h, *[F.get(column, i + k) for k in range(1, SHINGLE_WORDS)]))
     short = F.when(F.size(column) > 0, F.array(F.xxhash64(column))).otherwise(F.array().cast("array<bigint>"))
     every = F.when(F.size(column) >= SHINGLE_WORDS, shingles).otherwise(short)
-    return docs.withColumn(f"_{name}", hashes).withColumn(name, smallest(every)).drop(f"_{name}")
+    return docs.withColumn(held, hashes).withColumn(name, smallest(every)).drop(held)
 
 
 def smallest(hashes: Column) -> Column:

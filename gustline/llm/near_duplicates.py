@@ -98,12 +98,12 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     Rows whose text has no shingles all stay, but identical rows become one. Of
     different texts under that id, the one with the smallest hash stays.
     """
-    keyed = docs.withColumn("_row_key", F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")))
+    keyed = docs.select(F.struct("*").alias("row"), F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string")).alias("row_key"))
     placed = _placed(docs)
     first = placed.where("root is not null").groupBy("root").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")).select("first.row_key")
-    chosen = first.union(placed.where("root is null").select("row_key")).withColumnRenamed("row_key", "_row_key")
-    return keyed.join(chosen, "_row_key", "left_semi").dropDuplicates(["_row_key"]).select(*docs.columns)
+    chosen = first.union(placed.where("root is null").select("row_key"))
+    return keyed.join(chosen, "row_key", "left_semi").dropDuplicates(["row_key"]).select("row.*")
 
 
 def _placed(docs: DataFrame) -> DataFrame:

@@ -106,7 +106,7 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES)
 
 def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, mark: str = "[secret]") -> DataFrame:
     """``docs`` with every secret in ``text`` replaced by ``mark``; other columns and texts without secrets stay as they are."""
-    texts = docs.withColumn("_blob", _blob())
+    texts = docs.select(F.struct("*").alias("row"), "doc_id", "text", _blob().alias("_blob"))
     found = texts.join(_found_in(texts, ledger, rules), "_blob", "left")
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<string>").alias("parts"))
 
@@ -119,7 +119,8 @@ def redact_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES
         F.when(s["start"] >= done["at"], F.concat(done["parts"], F.array(piece(done["at"], s["start"]), F.lit(mark))))
         .otherwise(done["parts"]).alias("parts")),
         lambda done: F.concat(F.array_join(done["parts"], ""), piece(done["at"], F.length("text").cast("long"))))
-    return found.withColumn("text", F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cut)).select(*docs.columns)
+    text = F.when(F.col("_secrets").isNull(), F.col("text")).otherwise(cut)
+    return found.select(*[text.alias(c) if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns])
 
 
 def _blob() -> Column:

@@ -306,3 +306,15 @@ def test_leaks_whose_new_numbers_coincide(spark):
 def test_digest_of_kept_words(spark, data_root):
     found = repeated_passages.run_repeated_passages(spark, f"{data_root}/sf0.001").where("n_words = 0").collect()
     assert all(r.kept_sha256 == hashlib.sha256(b"").hexdigest() for r in found)
+
+
+def test_callers_columns_survive_under_any_name(spark, scratch):
+    """The password is made up for the test."""
+    names = ["row", "row_key", "_row_key", "_blob", "_secrets", "_fingerprint"]
+    docs = spark.createDataFrame([(1, "password = abcdefgh12345678", *names), (2, sentence(9, 40), *names), (3, None, *names)],
+                                 "doc_id long, text string, " + ", ".join(f"{n} string" for n in names))
+    benchmark = spark.createDataFrame([(1, sentence(10, 30))], "item_id long, text string")
+    for result in (near_duplicates.keep_one_of_each(docs), benchmark_leaks.remove_leaks(docs, benchmark),
+                   secret_scan.redact_secrets(docs, f"{scratch}/ledger"), fingerprints.with_fingerprint(docs).drop("fingerprint")):
+        assert result.columns == docs.columns
+        assert sorted((r.doc_id, *r[2:]) for r in result.collect()) == [(i, *names) for i in (1, 2, 3)]
