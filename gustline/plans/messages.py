@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gustline.functions.clock import DEFAULT_ZONE, micros_text
+from gustline.functions.clock import DEFAULT_ZONE, instant_of, micros_text
 from gustline.functions.codec import DEFAULT_THRESHOLD, alert_flag, alerts_on
 from gustline.operators.batches import ARRIVAL_ORDER, with_arrival_batch
 from gustline.operators.cells import to_cells
@@ -250,3 +250,10 @@ def threshold_backtest(rows: DataFrame) -> DataFrame:
 def run_threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of notices at every possible threshold."""
     return threshold_backtest(readings(_topic(spark, data_dir)))
+
+
+def run_utc_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every topic reading with the instant its London time stands for, repeated autumn hours told apart."""
+    rows = decode_messages(_topic(spark, data_dir), keep=("partition", "offset", "arrived_at"))
+    return rows.select("partition", "offset", "localtime", "wind_mph",
+                       instant_of(F.col("localtime"), F.col("arrived_at")).alias("measured_at"))

@@ -9,6 +9,8 @@ only with alert ids it does not hold yet.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -37,9 +39,18 @@ def create_history_table(spark, table, path, initial=None, schema=HISTORY):
     return create_table(spark, table, path, T.StructType([*schema.fields, *HISTORY_ORIGIN.fields]), initial, "written_by")
 
 
-def create_cell_table(spark, table, path, initial=None):
-    """Create a keyed store table of versioned cells."""
-    return create_table(spark, table, path, CELL, initial)
+def create_cell_table(spark, table, path, initial=None, segmented=False):
+    """Create a keyed store table of versioned cells.
+
+    A ``segmented`` one is partitioned by the write that added the versions, so
+    ``compact_segments`` can run while jobs go on writing.
+    """
+    if not segmented:
+        return create_table(spark, table, path, CELL, initial)
+    create_table(spark, table, path, T.StructType([*CELL.fields, HISTORY_ORIGIN["written_by"]]), partition="written_by")
+    if initial is not None:
+        write_as(initial, table, "initial")
+    return table
 
 
 def create_outbox_table(spark, table, path, initial=None):
@@ -68,8 +79,8 @@ def _in_table_order(df: DataFrame, table: str) -> DataFrame:
                        for f in df.sparkSession.table(table).schema.fields])
 
 
-def write_history(df: DataFrame, table: str, written_by: str) -> None:
-    """Append rows to a history table as the write ``written_by``; a repeated write replaces what it left before."""
+def write_as(df: DataFrame, table: str, written_by: str) -> None:
+    """Append rows to a table partitioned by write, as the write ``written_by``; a repeated write replaces what it left before."""
     rows = _in_table_order(df.withColumn("written_by", F.lit(written_by)), table)
     rows.write.mode("overwrite").insertInto(table, overwrite=True)
 
@@ -114,6 +125,28 @@ def rewrite_table(spark: SparkSession, table: str, new_location: str, transform=
     return read_store(spark, table)
 
 
+def compact_segments(spark: SparkSession, table: str, new_location: str, compact, before_switch=None) -> int:
+    """Replace the finished writes of a segmented table by one with their rows as ``compact`` leaves them.
+
+    Jobs may write and read meanwhile: later writes are not touched, and until the old
+    ones are dropped a reader sees rows of both, so ``compact`` must keep copies harmless,
+    as the newest versions of cells are. A write that is repeated after its rows were compacted
+    adds such copies. Old files stay for running readers; the caller retires them later. Returns the
+    number of writes replaced. ``before_switch`` is called before that, for instrumentation.
+    """
+    finished = [row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()]
+    if not finished:
+        return 0
+    compact(read_store(spark, table).where(F.col("written_by").isin(finished))).write.parquet(new_location)
+    if before_switch is not None:
+        before_switch()
+    name = f"compacted-{uuid.uuid4().hex}"
+    spark.sql(f"ALTER TABLE {table} ADD PARTITION (written_by='{name}') LOCATION '{new_location}'")
+    old = ", ".join(f"PARTITION (written_by='{write}')" for write in finished)
+    spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {old}")
+    return len(finished)
+
+
 def compact_history(spark: SparkSession, table: str, new_location: str) -> DataFrame:
     """Rewrite a history table into few large files sorted by key; every row is kept.
 

@@ -26,8 +26,8 @@ class Workspace:
         return create_history_table(self.spark, self.table("history"), self.path(self.table("history")),
                                     initial, schema)
 
-    def cells(self, initial: DataFrame | None = None) -> str:
-        return create_cell_table(self.spark, self.table("cells"), self.path(self.table("cells")), initial)
+    def cells(self, initial: DataFrame | None = None, segmented: bool = False) -> str:
+        return create_cell_table(self.spark, self.table("cells"), self.path(self.table("cells")), initial, segmented)
 
     def outbox(self, initial: DataFrame | None = None) -> str:
         return create_outbox_table(self.spark, self.table("outbox"), self.path(self.table("outbox")), initial)

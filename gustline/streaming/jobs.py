@@ -61,10 +61,15 @@ def stream_keyed(spark: SparkSession, topic: Topic, cell_table: str, outbox_tabl
                  checkpoint: str, run_name: str = DEFAULT_RUN, recipient: str = DEFAULT_RECIPIENT,
                  batch_by: str = "arrival", max_records_per_trigger: int | None = None,
                  max_files_per_trigger: int | None = None, available_now: bool = True,
-                 trigger: str = DEFAULT_TRIGGER, after_alert=None, threshold: float = DEFAULT_THRESHOLD):
-    """Start the keyed job; with ``available_now`` it runs to the end of the topic (see ``stream_history``)."""
+                 trigger: str = DEFAULT_TRIGGER, after_alert=None, threshold: float = DEFAULT_THRESHOLD,
+                 first_batch: int = 0, segmented: bool = False):
+    """Start the keyed job; with ``available_now`` it runs to the end of the topic (see ``stream_history``).
+
+    Say whether the store is ``segmented``; ``first_batch`` is the first batch id that a store with earlier versions has free.
+    """
     rule = outbox_table and AlertRule(outbox_table, run_name, recipient, threshold=threshold)
-    job = KeyedJob(cell_table, rule, batch_by=batch_by, threshold=threshold, after_alert=after_alert)
+    job = KeyedJob(cell_table, rule, batch_by=batch_by, threshold=threshold, after_alert=after_alert,
+                   first_batch=first_batch, run_id=run_id(checkpoint) if segmented else None)
     stream = topic.read_stream(spark, "earliest", max_records_per_trigger, max_files_per_trigger)
     return _run(start(stream, job, checkpoint, trigger, available_now), available_now)
 

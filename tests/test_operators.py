@@ -287,3 +287,60 @@ def test_newest_row_alert_brute_force(spark):
         assert got == sorted(expect)
 
     check()
+
+
+def test_rows_written_during_compaction_survive(spark, scratch):
+    from gustline.plans.cells import compact_while_writing
+    from gustline.schemas import CELL
+    from gustline.sources.stores import create_cell_table, read_store, write_as
+
+    def versions(*rows):
+        return spark.createDataFrame([(key, "cf", "wind_mph", value, batch, 0) for key, value, batch in rows], CELL)
+
+    table = create_cell_table(spark, "cells_in_use", f"{scratch}/cells", versions(("a", "1.0", 0), ("b", "2.0", 0)), segmented=True)
+    write_as(versions(("a", "3.0", 1)), table, "run-1")
+
+    def meanwhile():
+        write_as(versions(("b", "4.0", 2), ("c", "5.0", 2)), table, "run-2")
+        write_as(versions(("a", "3.0", 1)), table, "run-1")  # a repeated write
+
+    files = read_store(spark, table).inputFiles()
+    assert compact_while_writing(spark, table, f"{scratch}/compacted-1", meanwhile) == 2
+    assert spark.read.parquet(*files).count() == 3  # readers that began before still find their files
+    kept = sorted((r["row_key"], r["value"]) for r in read_store(spark, table).collect())
+    assert kept == [("a", "3.0"), ("b", "2.0"), ("b", "4.0"), ("c", "5.0")]
+    assert compact_while_writing(spark, table, f"{scratch}/compacted-2") == 2
+    kept = sorted((r["row_key"], r["value"]) for r in read_store(spark, table).collect())
+    assert kept == [("a", "3.0"), ("b", "4.0"), ("c", "5.0")]
+
+
+def test_instant_of_is_the_inverse_of_wall_clock_text(spark):
+    from gustline.functions.clock import instant_of
+
+    def utc(*parts):
+        return datetime(*parts, tzinfo=timezone.utc)
+
+    late = utc(2027, 1, 1)
+    cases = [("2026-07-01 12:00:00", late, utc(2026, 7, 1, 11)), ("2026-01-01 12:00:00", late, utc(2026, 1, 1, 12)),
+             ("2026-10-25 01:30:00", late, utc(2026, 10, 25, 1, 30)),  # shown twice
+             ("2026-10-25 01:30:00", utc(2026, 10, 25, 0, 45), utc(2026, 10, 25, 0, 30)),
+             ("2026-10-25 02:00:00", utc(2026, 10, 25), utc(2026, 10, 25, 2)),
+             ("2026-03-29 01:30:00", late, None),  # skipped
+             ("2026-02-30 10:00:00", late, None), ("2026-03-01 24:00:00", late, None), ("2026-03-01 10:00:00\n", late, None),
+             ("2026-03-01T10:00:00", late, None), ("", late, None), (None, late, None)]
+    df = spark.createDataFrame([(i, *case) for i, case in enumerate(cases)], "i int, localtime string, seen timestamp, want timestamp")
+    wrong = df.where(~instant_of(F.col("localtime"), F.col("seen")).eqNullSafe(F.col("want")))
+    assert wrong.collect() == []
+
+
+def test_schema_drift_of_odd_replies(spark):
+    from gustline.plans.drift import schema_drift
+
+    # Made-up replies: a renamed member, wrong types, a root array, and bodies that are no objects.
+    bodies = ['{"current": {"wind_mph": "9", "humidity": 4.5, "is_day": 1.0, "Wind_mph": 2, "uv": null}}',
+              '[{"current": {"wind_mph": "9"}}, {"current": {"wind_mph": "8"}}, 3]', '{"location": [1], "current": {"condition": 7}}',
+              '{"location.name": "x", "new": null}', '3', '', None, '{"current": {"wind', '{"current": {"humidity": 4, "condition": {"code": 1e3}}}']
+    got = {(r[0], r[1]): r[2] for r in schema_drift(spark.createDataFrame([(b,) for b in bodies], "body string")).collect()}
+    assert got == {("current.wind_mph", "string"): 2, ("current.humidity", "number"): 1, ("current.is_day", "number"): 1,
+                   ("current.Wind_mph", "number"): 1, ("location", "array"): 1, ("current.condition", "number"): 1,
+                   ("location.name", "string"): 1, ("new", "null"): 1, ("current.condition.code", "number"): 1}

@@ -2,8 +2,8 @@
 
 import pytest
 
-from compare import diff
-from gustline.plans import cells, history, messages, outbox, polls, replies
+from compare import diff, duckdb_result
+from gustline.plans import cells, drift, growth, history, messages, outbox, polls, recovery, replies
 from gustline.plans import sql as plan_sql
 
 PLANS = [
@@ -48,6 +48,10 @@ PLANS = [
     (messages.run_threshold_backtest, "alerts_by_threshold"),
     (replies.run_location_health, "location_failures"),
     (polls.run_wind_watch, "judged_polls"),
+    (outbox.run_alert_context, "alerts_with_weather"),
+    (drift.run_schema_drift, "departing_members"),
+    (recovery.run_recover_quarantined, "repaired_readings"),
+    (messages.run_utc_readings, "reading_instants"),
 ]
 
 
@@ -62,7 +66,14 @@ def test_plan_matches_statement(spark, data_root, scale, plan, statement):
 def test_approx_distinct_keys_within_five_percent(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     estimate = history.run_approx_distinct_keys(spark, data_dir).first()["n_keys"]
-    from compare import duckdb_result
-
     exact = duckdb_result(plan_sql.text("distinct_keys_exact"), data_dir)["n_keys"][0]
     assert abs(estimate - exact) <= 0.05 * exact
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_key_growth_within_five_percent_on_every_day(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
+    estimates = {str(r["day"]): r["n_keys"] for r in growth.run_key_growth(spark, data_dir).collect()}
+    exact = {str(r.day)[:10]: r.n_keys for r in duckdb_result(plan_sql.text("keys_by_day"), data_dir).itertuples()}
+    assert estimates.keys() == exact.keys()
+    assert all(abs(estimates[day] - n) <= 0.05 * n for day, n in exact.items())
