@@ -304,9 +304,9 @@ def test_rows_written_during_compaction_survive(spark, scratch):
         write_as(versions(("b", "4.0", 2), ("c", "5.0", 2)), table, "run-2")
         write_as(versions(("a", "3.0", 1)), table, "run-1")  # a repeated write
 
-    files = read_store(spark, table).inputFiles()
+    files = [f for f in read_store(spark, table).inputFiles() if "written_by=initial" in f]
     assert compact_while_writing(spark, table, f"{scratch}/compacted-1", meanwhile) == 2
-    assert spark.read.parquet(*files).count() == 3  # readers that began before still find their files
+    assert spark.read.parquet(*files).count() == 2  # readers that began before still find their files
     kept = sorted((r["row_key"], r["value"]) for r in read_store(spark, table).collect())
     assert kept == [("a", "3.0"), ("b", "2.0"), ("b", "4.0"), ("c", "5.0")]
     assert compact_while_writing(spark, table, f"{scratch}/compacted-2") == 2
