@@ -5,9 +5,9 @@ and what they stood for is kept aside as slots. Documents and benchmark items me
 where five consecutive words are equal, in the template or word for word. Windows
 that lie at about the same distance from each other in both texts count together,
 so a word that was added, dropped or changed costs only the windows around it. An
-item counts as leaked when these windows cover ten of its words and the slots agree:
-one value in the item always stands for one value in the document. Everything
-is built from Spark's own functions.
+item counts as leaked when these windows cover ten of its words and two fifths of them, which a
+common phrase in a longer item doesn't, and the slots agree: one value in the item always
+stands for one value in the document. Everything is built from Spark's own functions.
 """
 
 from __future__ import annotations
@@ -25,6 +25,8 @@ SHORTEST_DIVIDED = 8
 MOST_PLACEHOLDERS = 3
 #: Words of an item that a document must hold; items of fewer than twelve words need half of those beyond the seventh.
 LEAST_WORDS = 10
+#: Share of an item's words that a document must hold.
+LEAST_SHARE = 0.4
 #: Of these, words that must be unchanged; shorter items need all but three.
 UNCHANGED_WORDS = 5
 #: Words that may be added or dropped within an item, at least.
@@ -120,7 +122,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and ``text``;
     other columns are ignored. Returns ``doc_id``, ``item_id``, ``n_windows`` found and
-    ``exact`` (whether all of them are there word for word, in any case), one row for each pair.
+    ``exact`` (whether all windows of the item are there word for word, in any case), one row for each pair.
     Null and empty texts match nothing. An item of fewer than eight words matches
     only a document that is that item. Repeated rows count once.
     """
@@ -144,15 +146,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     enough = matches.groupBy(at).agg(
         F.max("item_size").alias("size"), F.size(F.collect_set("covered")).alias("n_windows"), distinct("covered").alias("n_words"),
         (distinct("slots.at") - distinct(F.transform(same, lambda s: s["at"]))).alias("n_changed"),
-        (F.size(F.collect_set("covered")) == F.size(F.collect_set(F.when(F.col("verbatim"), F.col("covered"))))).alias("exact")).where(
-        (F.col("n_words") >= F.least(F.lit(LEAST_WORDS), F.when(F.col("size") < SHORTEST_DIVIDED, F.col("size"))
+        F.size(F.collect_set(F.when(F.col("verbatim"), F.col("covered")))).alias("n_verbatim")).where(
+        (F.col("n_words") >= F.col("size") * LEAST_SHARE) & (F.col("n_words") >= F.least(F.lit(LEAST_WORDS), F.when(F.col("size") < SHORTEST_DIVIDED, F.col("size"))
                                      .otherwise(F.ceil((F.col("size") + SHORTEST_DIVIDED - 1) / 2))))
         & (F.col("n_words") - F.col("n_changed") >= F.least(F.lit(UNCHANGED_WORDS), F.col("size") - 3)))
+    all_windows = F.when(F.col("size") < SHORTEST_DIVIDED, 1).otherwise(F.col("size") - (WINDOW_WORDS - 1))
     # A placeholder next to an added word can stand for either neighbour, so its value only has to be one that fits everywhere.
     values = matches.select(*at, F.explode("slots").alias("s")).groupBy(*at, "s.value", "s.found").agg(F.collect_set("s.at").alias("places"))
     unclear = values.groupBy(*at, "value").agg(F.max(F.size("places")).alias("most"), distinct("places").alias("n")).where("most < n")
     return (enough.join(unclear, at, "left_anti")
-            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max("exact").alias("exact")))
+            .groupBy("doc_id", "item_id").agg(F.max("n_windows").alias("n_windows"), F.max(F.col("n_verbatim") == all_windows).alias("exact")))
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -22,24 +22,38 @@ from gustline.sources.tables import table_path
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: matches of ``pattern`` whose ``group`` has at least ``least`` characters."""
+    """A kind of secret: matches of ``pattern`` whose ``group`` has at least ``least`` characters.
+
+    Every match holds the text ``marker``; texts without it are passed over quickly.
+    """
 
     kind: str
     pattern: str
     group: int = 0
     least: int = 1
     version: int = 1
+    marker: str = ""
 
     @property
     def key(self) -> str:
         return f"{self.kind}@{self.version}"
 
 
-RULES = (
+#: Assigned values, access keys and long hexadecimal numbers.
+COMMON_RULES = (
     Rule("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
-    Rule("access", r"AKIA[A-Z0-9]+", 0, 18),
+    Rule("access", r"AKIA[A-Z0-9]+", 0, 18, marker="AKIA"),
     Rule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
+#: Private keys (a truncated one up to the end of its text), signed web tokens, tokens of code hosts and chat services, and logins in URLs.
+RULES = COMMON_RULES + (
+    Rule("private_key", r"(?s)-----BEGIN [A-Z0-9\x20]{0,40}PRIVATE KEY-----.*?(?:-----END [A-Z0-9\x20]{0,40}PRIVATE KEY-----|\z)",
+         marker="PRIVATE KEY-----"),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]{16,}", marker=".eyJ"),
+    Rule("host_token", r"gh[oprsu]_[A-Za-z0-9]{36,}", marker="gh"),
+    Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{20,}", marker="xox"),
+    Rule("login", r"://[^\s:/@?#]{1,100}:[^\s:/@?#]{6,100}@", marker="://"),
+)
 
 _SCANNED = "blob binary, rule string"
 _FOUND = "blob binary, rule string, start long, end long"
@@ -64,7 +78,7 @@ def _matches(text: Column, rule: Rule) -> Column:
     sized = F.transform(F.slice(pieces, 1, F.size(whole)), lambda m, i: F.struct(
         F.lit(rule.key).alias("rule"), i.alias("place"), F.length(m["gap"]).cast("long").alias("gap"),
         F.length(m["whole"]).cast("long").alias("size"), (F.length(m["secret"]) >= rule.least).alias("counts")))
-    return F.when(F.array_contains("rules", rule.key) & text.rlike(rule.pattern), sized).otherwise(F.array())
+    return F.when(F.array_contains("rules", rule.key) & text.contains(rule.marker) & text.rlike(rule.pattern), sized).otherwise(F.array())
 
 
 def update_ledger(versions: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES) -> None:
@@ -148,10 +162,14 @@ def _count(kind: str) -> Column:
     return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
 
 
+def _listed(secrets: Column) -> Column:
+    return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+
 def run_secret_scan(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
-    """Secrets per row of ``documents``: counts by kind, the spans and their digest. A new ledger unless one is given."""
+    """Secrets per row of ``documents``: the common kinds' counts and digest, and the spans of all kinds. A new ledger unless one is given."""
     docs = spark.read.parquet(table_path(data_dir, "documents"))
-    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    found = scan_secrets(docs, ledger or new_workspace(spark, "secrets")).withColumn("spans", spans)
-    counts = [_count(r.kind).alias(f"n_{r.kind}") for r in RULES]
-    return found.select("doc_id", *counts, F.sha2(F.col("spans").cast("binary"), 256).alias("base_sha256"), "spans")
+    found = scan_secrets(docs, ledger or new_workspace(spark, "secrets"))
+    common = F.filter("secrets", lambda s: s["kind"].isin([r.kind for r in COMMON_RULES]))
+    return found.select("doc_id", *[_count(r.kind).alias(f"n_{r.kind}") for r in COMMON_RULES],
+                        F.sha2(_listed(common).cast("binary"), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))

@@ -173,12 +173,25 @@ def test_secret_scan_uses_its_ledger(spark, scratch):
         found = secret_scan.scan_secrets(docs, ledger).collect()
         assert {r.doc_id: [tuple(s) for s in r.secrets] for r in found} == {
             i: plain_spans(t) for i, t in enumerate([*SECRETS, SECRETS[0]])}
-        assert spark.read.parquet(f"{ledger}/scanned").count() == 3 * 5
+        assert spark.read.parquet(f"{ledger}/scanned").count() == len(secret_scan.RULES) * 5
     clean = {r.doc_id: r.text for r in secret_scan.redact_secrets(docs, ledger).collect()}
     assert clean[0] == "[secret] é [secret]\" x" and clean[2] is None and clean[5] == SECRETS[5]
     assert clean[4] == "é🙂 [secret] [secret] [secret]"
 
 
+def test_keys_tokens_and_logins(spark, scratch):
+    """All secrets are made up for the test."""
+    kinds = {"private_key": "-----BEGIN RSA PRIVATE KEY-----\nMIIx\nyz\n-----END RSA PRIVATE KEY-----",
+             "signed_token": "eyJhbGciOiJ.eyJzdWIiOiIx." + "Q_-x" * 5, "host_token": "ghp_" + "Zy" * 18,
+             "chat_token": "xoxb-" + "1z-" * 8, "login": "://anna:hunter22@"}
+    texts = [f"é {secret} end" for secret in kinds.values()] + ["-----BEGIN PRIVATE KEY-----\ncut off"]
+    clean = ["see https://example.com:8080/a@b", "eyJ.eyJ.x", "a PRIVATE KEY----- alone", "ghp_short xox", "mail anna@example.com"]
+    docs = spark.createDataFrame(list(enumerate(texts + clean)), "doc_id long, text string")
+    found = {r.doc_id: [tuple(s) for s in r.secrets] for r in secret_scan.scan_secrets(docs, f"{scratch}/ledger").collect()}
+    expected = {i: [(2, 2 + len(secret), kind)] for i, (kind, secret) in enumerate(kinds.items())} | {5: [(0, len(texts[5]), "private_key")]}
+    assert found == expected | {i: [] for i in range(len(texts), len(texts + clean))}
+
+
 def test_languages(spark):
     words = {"aa": "lorem ipsum dolor sit amet", "bb": "zwei drei vier fünf sechs"}
     made = [(i, " ".join(random.Random(i).choices(words[k].split(), k=12)), k) for i in range(40) for k in words]
@@ -292,6 +305,16 @@ def test_leaks_with_words_added_dropped_or_changed(spark):
     assert leaks_of(spark, asked, asked.replace("Boris", "John Smith"), " ".join(asked.split()[:7])) == {0}
 
 
+def test_common_phrases_are_no_leaks(spark):
+    asked = "read the passage below and then answer the question that follows"
+    item = f"{asked} {sentence(21, 28)}"
+    docs = spark.createDataFrame([(0, f"Homework: {asked} on page nine"), (1, f"So {item}"), (2, item.rsplit(" ", 9)[0])], "doc_id long, text string")
+    found = benchmark_leaks.find_leaks(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r.doc_id: r.exact for r in found.collect()} == {1: True, 2: False}
+    event = "one of the most important events in the history of the United States"
+    assert leaks_of(spark, f"{sentence(22, 12)} {event} {sentence(23, 14)}", f"It was {event} and beyond") == set()
+
+
 def test_leaks_word_for_word_in_any_case(spark):
     for asked in ("How Many Red Apples Did Old Anna Sell To Young Boris At The Fair", "1 2 4 8 16 32 64 128 256 512 1024 what",
                   "die große Straße führt an Anna und Boris vorbei bis zum Fluß hinter Köln"):
