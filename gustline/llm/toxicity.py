@@ -2,10 +2,11 @@
 
 The models spell words letter by letter. Each class has its own counts of
 four-letter sequences; rarer sequences fall back on continuation counts that both
-classes share, so what neither class has seen speaks for neither. An expression is
-a run of two words. Its evidence is the difference of its two log-likelihoods
-divided by its length, and a text is as toxic as its worst expression. A logistic
-curve, fitted on labelled texts that the counts left out, turns that into a score.
+classes share, so what neither class has seen speaks for neither. A word's evidence
+is the difference of its two log-likelihoods. What clearly toxic words have beyond a
+margin is summed over the text and divided by the square root of its length, since
+chance adds that much to longer texts. A logistic curve, fitted on labelled texts
+that the counts left out, turns that into a score.
 """
 
 from __future__ import annotations
@@ -25,7 +26,8 @@ from gustline.llm.wordhash import text_slices
 from gustline.sources.tables import table_path
 
 LETTERS = 4
-EXPRESSION_WORDS = 2
+#: In nats: words below it are no sign of a toxic text.
+CLEAR_EVIDENCE = 2.0
 DISCOUNT = 0.75
 #: One labelled text in so many fits the logistic curve instead of the counts.
 CURVE_SHARE = 4
@@ -55,7 +57,7 @@ class Evidence:
         return total
 
     def of_text(self, text: str | None) -> float:
-        """The evidence of a text's worst expression; 0 without words."""
+        """What a text's toxic words have beyond the margin, by the root of its length; 0 without words."""
         words = _WORD.findall((text or "").lower())
         if not words:
             return 0.0
@@ -64,10 +66,8 @@ class Evidence:
         known = self.known
         for word in words:
             if word not in known:
-                known[word] = self.of_word(word)
-        sums = np.cumsum([0.0, *map(known.__getitem__, words)])
-        n = min(EXPRESSION_WORDS, len(words))
-        return float((sums[n:] - sums[:-n]).max() / n)
+                known[word] = max(self.of_word(word) - CLEAR_EVIDENCE, 0.0)
+        return sum(map(known.__getitem__, words)) / math.sqrt(len(words))
 
 
 def kneser_ney_evidence(counts: list[tuple[str, int, int]]) -> Evidence:
