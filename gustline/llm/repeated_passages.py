@@ -11,7 +11,10 @@ Every text is a reference for the texts after it. The parse works on windows of
    factored greedily: a factor grows while the next window continues the same
    earlier occurrence. At a factor's end the next window is looked up afresh, so
    repeats that run across a boundary are found too.
-3. Words inside any factor are removed.
+3. Joining. Back in their document, factors that go on in the same earlier text
+   become one, so a factor ends only where its source stops matching or where a
+   still earlier text has the next window.
+4. Words inside any factor are removed.
 
 Anchors with very many occurrences are dealt over several tasks, and windows that
 are first in their part are then compared across parts.
@@ -36,7 +39,8 @@ ANCHOR_WORDS = 6
 PART_BLOCKS = 20_000
 
 _BLOCK = "key long, doc_id long, row_key long, start int, hashes array<long>, in_parts boolean"
-_FACTOR = "row_key long, doc_id long, start int, n_windows int, source_id long, source_start int, first_hash long"
+_REPEATS = pa.list_(pa.struct({"start": pa.int32(), "n_windows": pa.int32(), "source_id": pa.int64(), "source_start": pa.int32()}))
+_FACTOR = "row_key long, doc_id long, start int, n_windows int, source_id long, source_row long, source_start int, first_hash long"
 
 
 def _anchors(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -88,7 +92,7 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ends = np.append(starts[1:], len(hashes))
                 wanted = np.array([(b["start"], b["parts"]) for b in row["blocks"]])
                 at = np.searchsorted(starts, wanted[:, 0])
-                keys = mix(anchors[at] + (row["row_key"] % wanted[:, 1]).astype(np.uint64)).view(np.int64)
+                keys = mix(anchors[at] + ((row["row_key"] + starts[at]) % wanted[:, 1]).astype(np.uint64)).view(np.int64)
                 out += [(key, row["doc_id"], row["row_key"], start, hashes[start:end], parts > 1)
                         for key, start, end, parts in zip(keys.tolist(), starts[at].tolist(), ends[at].tolist(),
                                                           wanted[:, 1].tolist())]
@@ -137,19 +141,40 @@ def _factor(blocks: pa.Table) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([
         pa.array(documents[take]), column["doc_id"].take(pa.array(row[take])), pa.array(at[take].astype(np.int32)),
         pa.array(np.append(lengths, np.zeros(len(new))).astype(np.int32)),
-        column["doc_id"].take(pa.array(row[source[take]])), pa.array(at[source[take]].astype(np.int32)),
+        column["doc_id"].take(pa.array(row[source[take]])), pa.array(documents[source[take]]),
+        pa.array(at[source[take]].astype(np.int32)),
         pa.array(hashes[take], mask=~is_new),
-    ], names=["row_key", "doc_id", "start", "n_windows", "source_id", "source_start", "first_hash"])
+    ], names=["row_key", "doc_id", "start", "n_windows", "source_id", "source_row", "source_start", "first_hash"])
+
+
+def _joined(factors: list[dict]) -> list[dict]:
+    """Join factors, sorted by start, that go on in the same earlier text; those inside a longer one go."""
+    joined, latest = [], {}
+    for f in factors:
+        passage = f["source_row"], f["source_start"] - f["start"]
+        before = latest.get(passage)
+        if before and f["start"] <= before["start"] + before["n_windows"]:
+            before["n_windows"] = max(before["n_windows"], f["start"] + f["n_windows"] - before["start"])
+        else:
+            latest[passage] = f
+            joined.append(f)
+    kept, reached = [], 0
+    for f in sorted(joined, key=lambda f: (f["start"], -f["n_windows"])):
+        if f["start"] + f["n_windows"] > reached:
+            reached = f["start"] + f["n_windows"]
+            kept.append(f)
+    return kept
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_slices(batch):
-            counts, removed, kept = [], [], []
+            counts, removed, kept, repeats = [], [], [], []
             for text, factors in zip(part.column("text").to_pylist(), part.column("factors").to_pylist()):
                 words = (text or "").encode().split()
                 edges = np.zeros(len(words) + 1, dtype=np.int64)
-                for f in factors or ():
+                repeats.append(_joined(factors) if factors else None)
+                for f in repeats[-1] or ():
                     edges[f["start"]] += 1
                     edges[f["start"] + f["n_windows"] + WINDOW_WORDS - 1] -= 1
                 stays = np.cumsum(edges)[:-1] == 0
@@ -158,7 +183,7 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
                 kept.append(b" ".join(compress(words, stays.tolist())))
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id"), pa.array(counts, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(kept, pa.binary()).cast(pa.string()), part.column("factors")],
+                 pa.array(kept, pa.binary()).cast(pa.string()), pa.array(repeats, _REPEATS)],
                 names=["doc_id", "n_words", "n_removed", "text", "factors"])
 
 
@@ -187,7 +212,7 @@ def remove_repeated_passages(docs: DataFrame, part_blocks: int = PART_BLOCKS) ->
         F.lit(False).alias("in_parts"))
     factors = factored.where("first_hash is null").union(_in_order(across).mapInArrow(_factors, _FACTOR))
     by_row = factors.distinct().groupBy("row_key").agg(
-        F.array_sort(F.collect_list(F.struct("start", "n_windows", "source_id", "source_start"))).alias("factors"))
+        F.array_sort(F.collect_list(F.struct("start", "n_windows", "source_id", "source_start", "source_row"))).alias("factors"))
     return rows.join(by_row, "row_key", "left").select("doc_id", "text", "factors").mapInArrow(
         _without_repeats, "doc_id long, n_words long, n_removed long, text string, "
         "factors array<struct<start: int, n_windows: int, source_id: long, source_start: int>>")

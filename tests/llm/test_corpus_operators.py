@@ -116,6 +116,16 @@ def test_repeated_passages(docs, rows, part_blocks):
     assert len(found) == sum(r[0] is not None for r in rows)
 
 
+@pytest.mark.parametrize("part_blocks", [20_000, 1])
+def test_long_repeats_are_one_factor(spark, part_blocks):
+    passage = sentence(21, 1000)
+    made = [(1, sentence(22, 30) + " " + passage), (2, passage + " " + sentence(23, 50)), (3, sentence(24, 7) + " " + passage)]
+    found = repeated_passages.remove_repeated_passages(spark.createDataFrame(made, "doc_id long, text string"), part_blocks)
+    factors = {r.doc_id: [tuple(f) for f in r.factors or ()] for r in found.collect()}
+    assert factors[1] == [] and factors[2] == [(0, 981, 1, 30)]
+    assert part_blocks == 1 or factors[3] == [(7, 981, 1, 30)]
+
+
 def tokenizer(name):
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
