@@ -86,6 +86,10 @@ class LanguageModel:
                 self.shares[word] = 1.0 if word in self.words else sum(p in table for p in parts) / len(parts)
         return sum(map(self.shares.__getitem__, words)) / len(words) if words else 0.0
 
+    def identify(self, text: str | None) -> str:
+        """The predicted language, or ``und`` where the model knows too little of the text to tell."""
+        return self.predict(text)[0] if self.known_share(text) >= LEAST_KNOWN else UNDETERMINED
+
 
 def fit_language_model(labelled: DataFrame) -> LanguageModel:
     """Fit on ``text`` and ``lang``; rows with a null in either are left out.
@@ -132,18 +136,21 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """The rows of ``docs`` whose text is in a language that the model knows, with all their columns.
+    """The rows of ``docs`` whose text is in a language that the model knows, with that language as ``lang``.
 
-    Texts in other languages or scripts, of which it knows hardly any word or letter sequence, go.
+    Texts in other languages or scripts, of which it knows hardly any word or letter sequence,
+    go, and so do null texts and texts without letters. All other columns and repeated rows stay.
     """
     sent = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def is_known(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.pandas_udf("string")
+    def identify(parts: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in parts:
-            yield pd.Series([sent.value.known_share(t) >= LEAST_KNOWN for t in texts], dtype=bool)
+            yield pd.Series([sent.value.identify(t) for t in texts], dtype=object)
 
-    return docs.where(is_known(F.col("text").cast("string")))
+    # Called nondeterministic so that Spark identifies each text once, not again for the filter.
+    identified = docs.withColumn("lang", identify.asNondeterministic()(F.col("text").cast("string")))
+    return identified.where(F.col("lang") != UNDETERMINED)
 
 
 def _predictor(docs: DataFrame, model: LanguageModel):

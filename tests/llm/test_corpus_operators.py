@@ -220,8 +220,11 @@ def test_texts_in_unlearned_languages_go(spark):
     learned = [("the quick brown fox jumps over the lazy dog", "en"), ("der schnelle braune fuchs springt", "de")] * 3
     model = language.fit_language_model(spark.createDataFrame(learned, "text string, lang string"))
     asked = spark.createDataFrame([(1, "The dog jumps over foxes"), (2, "быстрая лиса прыгает"), (3, "xqzv wkpt jjqx"), (4, "Der Fuchs")],
-                                  "doc_id long, text string")
-    assert sorted(r.doc_id for r in language.keep_identified(asked, model).collect()) == [1, 4]
+                                  "doc_id long, text string").withColumn("lang", F.lit("en"))
+    kept = language.keep_identified(asked, model)
+    assert kept.columns == asked.columns
+    assert sorted((r.doc_id, r.lang) for r in kept.collect()) == [(1, "en"), (4, "de")]
+    assert kept._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
 
 
 def test_languages_keep_the_words_of_small_samples(spark):
