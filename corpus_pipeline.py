@@ -18,7 +18,7 @@ from gustline.sources.tables import table_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents whose text has an identified language; null texts and texts without letters go."""
+    """Keep documents in a language of the corpus and note it as ``lang``; null texts and texts without letters go."""
     return language.keep_identified(docs, language.fit_language_model(docs))
 
 
